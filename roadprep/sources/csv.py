@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadprep.functions import col
+from roadprep.session import stage
 
 CORRUPT = "_corrupt_record"
 
@@ -75,8 +76,10 @@ def ingest_csv(spark: SparkSession, path: str, schema: T.StructType,
         source = col(source_column)
     else:
         source = F.col("_metadata.file_name")
-    tagged = raw.select(*[col(f.name) for f in with_corrupt.fields], source.alias("source_file"))
-    # Cache the parse once: both outputs filter the same rows.
+    # The parse is staged once: both outputs read it, and Spark refuses
+    # queries of the raw file that use the corrupt-record column alone.
+    tagged = stage(raw.select(*[col(f.name) for f in with_corrupt.fields],
+                              source.alias("source_file")), "parsed_csv")
     good = tagged.where(col(CORRUPT).isNull()).select(
         *[col(f.name) for f in schema.fields], "source_file")
     bad = tagged.where(col(CORRUPT).isNotNull()).select(
