@@ -18,7 +18,6 @@ from roadprep.functions.values import (
     is_numeric,
     normalized_text,
     ratio_rounded,
-    strip_whitespace,
     time_from_text,
 )
 
@@ -26,5 +25,5 @@ __all__ = [
     "col", "data_type", "has_columns", "replace_columns", "require_columns",
     "string_columns", "contains_any", "date_from_text", "decimal_number",
     "hour_from_text", "int_truncating", "is_integral", "is_numeric",
-    "normalized_text", "ratio_rounded", "strip_whitespace", "time_from_text",
+    "normalized_text", "ratio_rounded", "time_from_text",
 ]

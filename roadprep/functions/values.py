@@ -12,10 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A plain decimal number, optionally signed, with an optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Leading or trailing white space (space, tab, line breaks, form feed).
-EDGE_WHITESPACE = r"^\s+|\s+$"
+# A plain decimal number, optionally signed, with an optional exponent,
+# possibly surrounded by white space.
+DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # Day-first and ISO dates with two-digit day and month and a four-digit year.
 DAY_FIRST_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -36,21 +35,18 @@ def is_integral(dtype: T.DataType) -> bool:
     return isinstance(dtype, _INTEGRAL)
 
 
-def strip_whitespace(c: Column) -> Column:
-    """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(c, EDGE_WHITESPACE, "")
-
-
 def decimal_number(c: Column, dtype: T.DataType) -> Column:
     """Read a value as a double.
 
-    Numbers are widened as they are (NaN stays NaN). Text is stripped of white
-    space and must be a plain decimal number; anything else, such as ``NA`` or
-    ``Unknown``, gives NULL.
+    Numbers are widened as they are (NaN stays NaN). Text must be a plain
+    decimal number, white space around it ignored; anything else, such as
+    ``NA`` or ``Unknown``, gives NULL.
     """
     if is_numeric(dtype) or isinstance(dtype, T.BooleanType):
         return c.cast("double")
-    text = strip_whitespace(c.cast("string"))
+    text = c.cast("string")
+    # The cast itself ignores surrounding white space; the pattern only
+    # rejects what is not a plain decimal (NaN, Infinity, type suffixes).
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 

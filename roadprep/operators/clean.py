@@ -63,12 +63,11 @@ def in_range(df: DataFrame, name: str, low: float | None, high: float | None) ->
     Text that is not a number fails, and so does NaN.
     """
     value = decimal_number(col(name), data_type(df, name))
-    test = ~F.isnan(value)
-    if low is not None:
-        test = test & (value >= F.lit(float(low)))
-    if high is not None:
-        test = test & (value <= F.lit(float(high)))
-    return col(name).isNull() | F.coalesce(test, F.lit(False))
+    # NaN orders above every number, so an upper bound (infinite when none is
+    # given) also rejects it.
+    lo = F.lit(float("-inf") if low is None else float(low))
+    hi = F.lit(float("inf") if high is None else float(high))
+    return col(name).isNull() | F.coalesce(value.between(lo, hi), F.lit(False))
 
 
 def geo_filter(df: DataFrame, latitude: str = ACCIDENTS.latitude,
