@@ -6,9 +6,9 @@ fails them; duplicates are removed before the outlier fences are learned;
 text is lowercased after deduplication, so keys differing only in case both
 survive; dates, times and integer casts come last.
 
-The deduplicated rows are staged once as a table. The fences, the capping and
-the audit all read that table, so the deduplicating shuffle runs once however
-many reports are taken.
+The deduplicated rows are staged once as a table, and so is the clean table:
+the fences and the capping read the first, every later stage and report the
+second, so the deduplicating shuffle runs once however many reports are taken.
 """
 
 from __future__ import annotations
@@ -78,6 +78,11 @@ class CleanResult:
     def nulls_after(self) -> DataFrame:
         return null_counts(self.clean)
 
+    def reports(self) -> dict[str, DataFrame]:
+        """The cleaning reports by name: the audit and the NULL profiles."""
+        return {"cleaning_audit": self.audit, "null_counts_before": self.nulls_before,
+                "null_counts_after": self.nulls_after}
+
 
 def filled_and_trimmed(df: DataFrame, preset: AccidentPreset = ACCIDENTS,
                        columns: list[str] | None = None) -> DataFrame:
@@ -190,16 +195,24 @@ def fit_fences(deduplicated: DataFrame, preset: AccidentPreset = ACCIDENTS,
 
 
 def clean_accidents(raw: DataFrame, preset: AccidentPreset = ACCIDENTS,
-                    exact_quartiles: bool = False, fences: DataFrame | None = None) -> CleanResult:
+                    exact_quartiles: bool = False, fences: DataFrame | None = None,
+                    clean_path: str | None = None) -> CleanResult:
     """Raw accident rows to the clean table, with fences and reports.
 
     ``fences`` may be given to apply stored fences instead of learning them.
+    The clean table is written to ``clean_path`` when given, else staged under
+    the checkpoint folder.
     """
     strings = string_columns(raw)
     deduplicated = stage(deduplicated_rows(raw, preset), "deduplicated")
     fence_table = fences if fences is not None else fit_fences(deduplicated, preset, exact_quartiles)
     capped = cap_outliers(deduplicated, fences_as_dict(fence_table))
-    clean = stage(standardize(capped, strings, preset), "clean")
+    standardized = standardize(capped, strings, preset)
+    if clean_path is None:
+        clean = stage(standardized, "clean")
+    else:
+        standardized.write.mode("overwrite").parquet(clean_path)
+        clean = raw.sparkSession.read.parquet(clean_path)
     return CleanResult(raw, clean, fence_table, deduplicated, preset)
 
 

@@ -39,6 +39,10 @@ class FeatureResult:
     null_check: DataFrame
     hour_histogram: DataFrame
 
+    def reports(self) -> dict[str, DataFrame]:
+        return {"derived_null_check": self.null_check, "hour_histogram": self.hour_histogram,
+                "category_dictionary": self.dictionary}
+
 
 def numeric_and_hour(df: DataFrame, preset: AccidentPreset = ACCIDENTS) -> DataFrame:
     """Numeric coordinates and ``Hour_of_Day``: the columns the training table

@@ -15,9 +15,9 @@ from roadprep.sources.tables import ACCIDENT_SCHEMA
 
 
 def ingest_accident_files(spark: SparkSession, folder: str, output: str,
-                          source_column: str | None = None) -> DataFrame:
-    """Write ``output/typed`` and ``output/quarantine``; return the typed table."""
+                          source_column: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Write ``output/typed`` and ``output/quarantine`` and return both tables."""
     typed, rejected = ingest_csv(spark, folder, ACCIDENT_SCHEMA, source_column)
     typed.write.mode("overwrite").parquet(f"{output}/typed")
     rejected.write.mode("overwrite").parquet(f"{output}/quarantine")
-    return spark.read.parquet(f"{output}/typed")
+    return spark.read.parquet(f"{output}/typed"), spark.read.parquet(f"{output}/quarantine")

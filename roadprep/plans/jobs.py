@@ -21,6 +21,7 @@ from roadprep.plans.clean import clean_uncapped
 from roadprep.plans.featurize import featurize_accidents as run_features
 from roadprep.plans.prepare import balanced_clean_rows, prepare_training_table as run_job
 from roadprep.plans.reduce import reduce_accidents as run_reduction
+from roadprep.plans.reports import save_reports
 from roadprep.preset import ACCIDENTS, IS_WEEKEND, TIME_PERIOD
 from roadprep.session import scratch_path
 from roadprep.sources import csv as csv_io
@@ -284,6 +285,14 @@ def high_risk_severity_rates(spark: SparkSession, tables: str) -> DataFrame:
                                     "High_Risk_Conditions", label)
 
 
+def severity_by_road_class(spark: SparkSession, tables: str) -> DataFrame:
+    """Labelled raw rows per first road class, with per-class counts and shares."""
+    df = records(spark, tables)
+    label = sample.label_of(df)
+    return summarize.severity_rates(df.where(label.isNotNull()), normalized_text(col("first_road_class")),
+                                    "first_road_class", label)
+
+
 def monthly_accident_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Raw rows per calendar year, month and severity class."""
     df = records(spark, tables)
@@ -294,9 +303,12 @@ def monthly_accident_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 # Stages and the whole job.
 
-def clean_accidents(spark: SparkSession, tables: str) -> DataFrame:
-    """The clean accident table."""
-    return run_cleaning(records(spark, tables)).clean
+def clean_accidents(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """The clean accident table, written with its audit and NULL profiles."""
+    target = output or scratch_path(spark, "cleaned")
+    cleaned = run_cleaning(records(spark, tables), clean_path=f"{target}/clean")
+    save_reports(cleaned.reports(), f"{target}/reports")
+    return cleaned.clean
 
 
 def cleaning_audit(spark: SparkSession, tables: str) -> DataFrame:
@@ -311,8 +323,7 @@ def invalid_row_quarantine(spark: SparkSession, tables: str, output: str | None
     """Rows cleaning rejects, with reasons; written beside the clean table."""
     raw = records(spark, tables)
     target = output or scratch_path(spark, "cleaned")
-    cleaned = run_cleaning(raw)
-    cleaned.clean.write.mode("overwrite").parquet(f"{target}/clean")
+    cleaned = run_cleaning(raw, clean_path=f"{target}/clean")
     cleaned.quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
     return spark.read.parquet(f"{target}/quarantine")
 
@@ -323,14 +334,19 @@ def entry_top_road_weather(spark: SparkSession, tables: str) -> DataFrame:
     return summarize.top_groups(summarize.group_summary(rows, normalize_keys=False))
 
 
-def reduce_accidents(spark: SparkSession, tables: str) -> DataFrame:
-    return run_reduction(records(spark, tables)).rows
+def reduce_accidents(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Raw rows without the administrative columns; the summary is reported."""
+    reduced = run_reduction(records(spark, tables))
+    save_reports(reduced.reports(), output or scratch_path(spark, "reduction_reports"))
+    return reduced.rows
 
 
-def featurize_accidents(spark: SparkSession, tables: str) -> DataFrame:
+def featurize_accidents(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Every model feature of every clean accident, without balancing."""
     reduced = run_reduction(run_cleaning(records(spark, tables)).clean)
-    return run_features(reduced.rows).table
+    featured = run_features(reduced.rows)
+    save_reports(featured.reports(), output or scratch_path(spark, "feature_reports"))
+    return featured.table
 
 
 def balanced_group_summary(spark: SparkSession, tables: str) -> DataFrame:
@@ -342,13 +358,13 @@ def balanced_group_summary(spark: SparkSession, tables: str) -> DataFrame:
 def prepare_training_table(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The whole job; the training table is also written as CSV parts."""
     target = output or scratch_path(spark, "training_table")
-    return run_job(records(spark, tables), target).table
+    return run_job(records(spark, tables), f"{target}/csv", report_path=f"{target}/reports").table
 
 
 def reference_output_columns(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The training table without the later features, also written as CSV parts."""
     target = output or scratch_path(spark, "training_table_plain")
-    return run_job(records(spark, tables), target, with_features=False).table
+    return run_job(records(spark, tables), f"{target}/csv", with_features=False).table
 
 
 def write_accident_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from roadprep.operators.sample import balance_classes, class_counts
 from roadprep.plans.clean import CleanResult, clean_accidents
 from roadprep.plans.featurize import FeatureResult, featurize_accidents, numeric_and_hour
 from roadprep.plans.reduce import ReduceResult, reduce_accidents
+from roadprep.plans.reports import save_reports
 from roadprep.preset import ACCIDENTS, AccidentPreset
 from roadprep.session import stage
 from roadprep.sources.csv import write_lossy_csv
@@ -31,6 +32,15 @@ class TrainingResult:
     class_counts_before: DataFrame
     class_counts_after: DataFrame
 
+    def reports(self) -> dict[str, DataFrame]:
+        """Cleaning audit and NULL profiles, class counts before and after
+        balancing, and the road and weather summary of the balanced rows."""
+        out = dict(self.cleaned.reports())
+        out.update(class_counts_before=self.class_counts_before,
+                   class_counts_after=self.class_counts_after)
+        out.update({f"balanced_{k}": v for k, v in self.reduced.reports().items()})
+        return out
+
 
 def balanced_clean_rows(raw: DataFrame, preset: AccidentPreset = ACCIDENTS,
                         seed: int | None = None) -> tuple[CleanResult, DataFrame]:
@@ -43,12 +53,13 @@ def balanced_clean_rows(raw: DataFrame, preset: AccidentPreset = ACCIDENTS,
 
 def prepare_training_table(raw: DataFrame, output_path: str | None = None,
                            preset: AccidentPreset = ACCIDENTS, with_features: bool = True,
-                           seed: int | None = None) -> TrainingResult:
+                           seed: int | None = None, report_path: str | None = None) -> TrainingResult:
     """Run the whole job; write the table as headed CSV parts when a path is given.
 
     With ``with_features`` off the table holds only what the original job
     wrote: the balanced, reduced rows with numeric coordinates and the hour.
-    The output folder is replaced whole on every run.
+    The output folder is replaced whole on every run. The reports are written
+    under ``report_path`` when given.
     """
     cleaned, balanced = balanced_clean_rows(raw, preset, seed)
     reduced = reduce_accidents(balanced, preset)
@@ -60,7 +71,7 @@ def prepare_training_table(raw: DataFrame, output_path: str | None = None,
         table = numeric_and_hour(reduced.rows, preset)
     if output_path is not None:
         write_lossy_csv(table, output_path)
-    return TrainingResult(
+    result = TrainingResult(
         table=table,
         cleaned=cleaned,
         balanced=balanced,
@@ -69,3 +80,6 @@ def prepare_training_table(raw: DataFrame, output_path: str | None = None,
         class_counts_before=class_counts(cleaned.clean, preset.label),
         class_counts_after=class_counts(balanced, preset.label),
     )
+    if report_path is not None:
+        save_reports(result.reports(), report_path)
+    return result

@@ -22,6 +22,9 @@ class ReduceResult:
     top: DataFrame
     n_groups: DataFrame
 
+    def reports(self) -> dict[str, DataFrame]:
+        return {"group_summary": self.summary, "top_groups": self.top, "group_count": self.n_groups}
+
 
 def reduce_accidents(df: DataFrame, preset: AccidentPreset = ACCIDENTS,
                      top_k: int = 10) -> ReduceResult:

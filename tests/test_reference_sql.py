@@ -33,6 +33,7 @@ CASES = [
     (jobs.severity_by_time_period, sql.SEVERITY_BY_TIME_PERIOD_SQL),
     (jobs.high_risk_severity_rates, sql.HIGH_RISK_SEVERITY_RATES_SQL),
     (jobs.monthly_accident_counts, sql.MONTHLY_ACCIDENT_COUNTS_SQL),
+    (jobs.severity_by_road_class, sql.SEVERITY_BY_ROAD_CLASS_SQL),
     (jobs.group_summary, sql.GROUP_SUMMARY_SQL),
     (jobs.top_groups, sql.TOP_GROUPS_SQL),
     (jobs.group_count, sql.GROUP_COUNT_SQL),
