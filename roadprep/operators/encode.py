@@ -49,12 +49,13 @@ def index_encode(df: DataFrame, dictionary: DataFrame,
     """
     present = [c for c in columns if c in df.columns]
     wanted = dictionary.where(F.col("column_name").isin(present))
-    size = wanted.count()
     key = {c: (normalized_text(col(c).cast("string")) if normalize else col(c).cast("string"))
            for c in present}
-    if size <= MAX_INLINE_ENTRIES:
+    # One bounded fetch both checks the size and returns a small dictionary.
+    small = wanted.limit(MAX_INLINE_ENTRIES + 1).collect()
+    if len(small) <= MAX_INLINE_ENTRIES:
         entries: dict[str, list] = {c: [] for c in present}
-        for r in wanted.collect():
+        for r in small:
             entries[r["column_name"]].extend([F.lit(r["value"]), F.lit(int(r["index"]))])
         added = []
         for c in present:

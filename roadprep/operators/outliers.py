@@ -32,18 +32,41 @@ def _with_fences(quartiles: DataFrame, width: float) -> DataFrame:
         (F.col("q3") + F.lit(width) * iqr).alias("upper_fence"))
 
 
-def iqr_fences(df: DataFrame, columns: tuple[str, ...] = ACCIDENTS.capped_columns,
-               relative_error: float = ACCIDENTS.quantile_error,
-               width: float = ACCIDENTS.fence_width) -> DataFrame:
-    """Fences from approximate quartiles, all columns in one aggregate.
+def quartile_aggregates(df: DataFrame, columns: tuple[str, ...],
+                        relative_error: float = ACCIDENTS.quantile_error) -> list[Column]:
+    """Global aggregates ``q0, q1, ...``: the approximate quartile pair of each column.
 
     ``percentile_approx`` keeps a bounded sketch per task and merges sketches,
-    so the cost does not grow with the number of distinct values.
+    so the cost does not grow with the number of distinct values. The
+    aggregates can run in their own job or be observed during another write.
     """
     accuracy = max(1, int(round(1.0 / relative_error)))
-    aggs = [F.percentile_approx(_values(df, n), [0.25, 0.75], accuracy).alias(f"q{i}")
+    return [F.percentile_approx(_values(df, n), [0.25, 0.75], accuracy).alias(f"q{i}")
             for i, n in enumerate(columns)]
-    wide = df.agg(*aggs)
+
+
+def fence_rows(columns: tuple[str, ...], quartiles: dict,
+               width: float = ACCIDENTS.fence_width) -> list[tuple]:
+    """Fence table rows from the collected values of :func:`quartile_aggregates`."""
+    rows = []
+    for i, name in enumerate(columns):
+        pair = quartiles.get(f"q{i}")
+        q1, q3 = (None, None) if pair is None else (float(pair[0]), float(pair[1]))
+        if q1 is None:
+            rows.append((name, None, None, None, None))
+        else:
+            rows.append((name, q1, q3, q1 - width * (q3 - q1), q3 + width * (q3 - q1)))
+    return rows
+
+
+FENCE_SCHEMA = "column_name string, q1 double, q3 double, lower_fence double, upper_fence double"
+
+
+def iqr_fences(df: DataFrame, columns: tuple[str, ...] = ACCIDENTS.capped_columns,
+               relative_error: float = ACCIDENTS.quantile_error,
+               width: float = ACCIDENTS.fence_width) -> DataFrame:
+    """Fences from approximate quartiles, all columns in one aggregate."""
+    wide = df.agg(*quartile_aggregates(df, columns, relative_error))
     stacked = wide.select(F.explode(F.array(*[
         F.struct(F.lit(n).alias("column_name"),
                  F.col(f"q{i}")[0].cast("double").alias("q1"),

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from roadprep.functions import col, has_columns, string_columns
@@ -34,10 +34,13 @@ from roadprep.operators.clean import (
 )
 from roadprep.operators.outliers import (
     FENCE_COLUMNS,
+    FENCE_SCHEMA,
     cap_outliers,
+    fence_rows,
     fences_as_dict,
     iqr_fences,
     iqr_fences_exact,
+    quartile_aggregates,
 )
 from roadprep.operators.profile import null_count_expr, null_counts
 from roadprep.preset import ACCIDENTS, AccidentPreset
@@ -190,8 +193,7 @@ def fit_fences(deduplicated: DataFrame, preset: AccidentPreset = ACCIDENTS,
     else:
         fitted = iqr_fences(deduplicated, present, preset.quantile_error, preset.fence_width)
     rows = fitted.select(*FENCE_COLUMNS).collect()
-    return deduplicated.sparkSession.createDataFrame(
-        rows, "column_name string, q1 double, q3 double, lower_fence double, upper_fence double")
+    return deduplicated.sparkSession.createDataFrame(rows, FENCE_SCHEMA)
 
 
 def clean_accidents(raw: DataFrame, preset: AccidentPreset = ACCIDENTS,
@@ -204,8 +206,19 @@ def clean_accidents(raw: DataFrame, preset: AccidentPreset = ACCIDENTS,
     the checkpoint folder.
     """
     strings = string_columns(raw)
-    deduplicated = stage(deduplicated_rows(raw, preset), "deduplicated")
-    fence_table = fences if fences is not None else fit_fences(deduplicated, preset, exact_quartiles)
+    rows = deduplicated_rows(raw, preset)
+    if fences is None and not exact_quartiles:
+        # The quartiles are observed while the deduplicated rows are staged,
+        # so learning the fences costs no pass of its own.
+        present = tuple(n for n in preset.capped_columns if n in rows.columns)
+        seen = Observation("quartiles")
+        deduplicated = stage(rows.observe(seen, *quartile_aggregates(rows, present, preset.quantile_error),
+                                          F.count(F.lit(1)).alias("n")), "deduplicated")
+        fence_table = raw.sparkSession.createDataFrame(
+            fence_rows(present, seen.get, preset.fence_width), FENCE_SCHEMA)
+    else:
+        deduplicated = stage(rows, "deduplicated")
+        fence_table = fences if fences is not None else fit_fences(deduplicated, preset, exact_quartiles)
     capped = cap_outliers(deduplicated, fences_as_dict(fence_table))
     standardized = standardize(capped, strings, preset)
     if clean_path is None:
