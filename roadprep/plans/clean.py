@@ -82,9 +82,8 @@ class CleanResult:
         return null_counts(self.clean)
 
     def reports(self) -> dict[str, DataFrame]:
-        """The cleaning reports by name: the audit and the NULL profiles."""
-        return {"cleaning_audit": self.audit, "null_counts_before": self.nulls_before,
-                "null_counts_after": self.nulls_after}
+        """The cleaning report: the audit and the NULL profiles before and after."""
+        return {"cleaning_report": cleaning_report(self.raw, self.clean, self.preset)}
 
 
 def filled_and_trimmed(df: DataFrame, preset: AccidentPreset = ACCIDENTS,
@@ -115,7 +114,7 @@ def quarantine(raw: DataFrame, preset: AccidentPreset = ACCIDENTS) -> DataFrame:
     return rejection_reasons(raw, preset).where(F.col(REASON).isNotNull())
 
 
-def _raw_audit(raw: DataFrame, preset: AccidentPreset) -> DataFrame:
+def _raw_audit(raw: DataFrame, preset: AccidentPreset, per_column: bool = False) -> DataFrame:
     tagged = rejection_reasons(raw, preset)
     strings = string_columns(raw)
     labelled = F.col(REASON).isNull() | (F.col(REASON) != F.lit(MISSING_LABEL))
@@ -127,24 +126,21 @@ def _raw_audit(raw: DataFrame, preset: AccidentPreset) -> DataFrame:
         .alias("rows_invalid"),
         reduce(lambda a, b: a + b, [null_count_expr(n) for n in raw.columns], F.lit(0).cast("long"))
         .alias("nulls_before"),
-        reduce(lambda a, b: a + b, filled, F.lit(0).cast("long")).alias("nulls_filled"))
+        reduce(lambda a, b: a + b, filled, F.lit(0).cast("long")).alias("nulls_filled"),
+        *([null_count_expr(n).alias(f"before.{n}") for n in raw.columns] if per_column else []))
 
 
-def cleaning_audit(raw: DataFrame, clean: DataFrame, preset: AccidentPreset = ACCIDENTS) -> DataFrame:
-    """One row accounting for every row and NULL that cleaning removes or fills.
+AUDIT_COLUMNS = ["rows_before", "rows_no_label", "rows_invalid", "rows_duplicate", "rows_after",
+                 "rows_removed", "nulls_before", "nulls_filled", "nulls_after", "nulls_net"]
 
-    Two global aggregates, one over the raw rows and one over the clean table,
-    are stacked and folded into one row without a join.
-    """
-    before = _raw_audit(raw, preset)
-    after = clean.agg(
-        F.count(F.lit(1)).alias("rows_after"),
-        reduce(lambda a, b: a + b, [null_count_expr(n) for n in clean.columns], F.lit(0).cast("long"))
-        .alias("nulls_after"))
+
+def _fold_audit(before: DataFrame, after: DataFrame, extra: list[str]) -> DataFrame:
+    """Stack the raw-side and clean-side one-row aggregates and fold them into
+    one row, without a join."""
     both = before.unionByName(after, allowMissingColumns=True)
     names = ["rows_before", "rows_no_label", "rows_invalid", "nulls_before", "nulls_filled",
-             "rows_after", "nulls_after"]
-    one = both.agg(*[F.max(n).alias(n) for n in names])
+             "rows_after", "nulls_after", *extra]
+    one = both.agg(*[F.max(col(n)).alias(n) for n in names])
     return one.select(
         "rows_before", "rows_no_label", "rows_invalid",
         (F.col("rows_before") - F.col("rows_no_label") - F.col("rows_invalid")
@@ -152,7 +148,38 @@ def cleaning_audit(raw: DataFrame, clean: DataFrame, preset: AccidentPreset = AC
         "rows_after",
         (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"),
         "nulls_before", "nulls_filled", "nulls_after",
-        (F.col("nulls_before") - F.col("nulls_after")).alias("nulls_net"))
+        (F.col("nulls_before") - F.col("nulls_after")).alias("nulls_net"),
+        *[col(n) for n in extra])
+
+
+def _clean_audit(clean: DataFrame, per_column: bool) -> DataFrame:
+    aggs = [F.count(F.lit(1)).alias("rows_after"),
+            reduce(lambda a, b: a + b, [null_count_expr(n) for n in clean.columns],
+                   F.lit(0).cast("long")).alias("nulls_after")]
+    if per_column:
+        aggs += [null_count_expr(n).alias(f"after.{n}") for n in clean.columns]
+    return clean.agg(*aggs)
+
+
+def cleaning_audit(raw: DataFrame, clean: DataFrame, preset: AccidentPreset = ACCIDENTS) -> DataFrame:
+    """One row accounting for every row and NULL that cleaning removes or fills.
+
+    Two global aggregates, one over the raw rows and one over the clean table,
+    are stacked and folded into one row without a join.
+    """
+    return _fold_audit(_raw_audit(raw, preset), _clean_audit(clean, False), [])
+
+
+def cleaning_report(raw: DataFrame, clean: DataFrame, preset: AccidentPreset = ACCIDENTS) -> DataFrame:
+    """The audit plus the NULL count of every column before and after, in one row.
+
+    Per-column counts are named ``before.<column>`` and ``after.<column>``.
+    The same two aggregates as the audit carry them, so the whole report is
+    one job.
+    """
+    before = _raw_audit(raw, preset, per_column=True)
+    extra = [f"before.{n}" for n in raw.columns] + [f"after.{n}" for n in clean.columns]
+    return _fold_audit(before, _clean_audit(clean, True), extra)
 
 
 def valid_rows(raw: DataFrame, preset: AccidentPreset = ACCIDENTS) -> DataFrame:

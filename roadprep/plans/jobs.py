@@ -337,7 +337,7 @@ def entry_top_road_weather(spark: SparkSession, tables: str) -> DataFrame:
 def reduce_accidents(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Raw rows without the administrative columns; the summary is reported."""
     reduced = run_reduction(records(spark, tables))
-    save_reports(reduced.reports(), output or scratch_path(spark, "reduction_reports"))
+    reduced.save_reports(output or scratch_path(spark, "reduction_reports"))
     return reduced.rows
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadprep.operators.sample import balance_classes, class_counts
 from roadprep.plans.clean import CleanResult, clean_accidents
@@ -36,9 +37,10 @@ class TrainingResult:
         """Cleaning audit and NULL profiles, class counts before and after
         balancing, and the road and weather summary of the balanced rows."""
         out = dict(self.cleaned.reports())
-        out.update(class_counts_before=self.class_counts_before,
-                   class_counts_after=self.class_counts_after)
-        out.update({f"balanced_{k}": v for k, v in self.reduced.reports().items()})
+        out["class_counts"] = (
+            self.class_counts_before.withColumn("stage", F.lit("clean"))
+            .unionByName(self.class_counts_after.withColumn("stage", F.lit("balanced"))))
+        out["balanced_group_summary"] = self.reduced.summary
         return out
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from roadprep.operators.features import drop_columns
 from roadprep.operators.summarize import group_count, group_summary, top_groups
+from roadprep.plans.reports import save_reports
 from roadprep.preset import ACCIDENTS, AccidentPreset
 
 
@@ -22,8 +23,13 @@ class ReduceResult:
     top: DataFrame
     n_groups: DataFrame
 
-    def reports(self) -> dict[str, DataFrame]:
-        return {"group_summary": self.summary, "top_groups": self.top, "group_count": self.n_groups}
+    def save_reports(self, folder: str, top_k: int = 10) -> None:
+        """Write the summary once; the top groups and the group count are read
+        from the written summary, a table of one row per group."""
+        path = f"{folder.rstrip('/')}/group_summary"
+        self.summary.write.mode("overwrite").parquet(path)
+        written = self.summary.sparkSession.read.parquet(path)
+        save_reports({"top_groups": top_groups(written, top_k), "group_count": group_count(written)}, folder)
 
 
 def reduce_accidents(df: DataFrame, preset: AccidentPreset = ACCIDENTS,

@@ -49,7 +49,7 @@ def test_training_table_laws(spark, tables_small, tmp_path):
         assert codes == set(range(k))
     lines = spark.read.text(str(tmp_path / "csv")).where(F.col("value") != ",".join(TRAINING_COLUMNS))
     assert lines.count() == table.count()
-    audit = spark.read.parquet(str(tmp_path / "reports" / "cleaning_audit")).collect()[0]
+    audit = spark.read.parquet(str(tmp_path / "reports" / "cleaning_report")).collect()[0]
     assert audit.rows_after == result.cleaned.clean.count()
 
 
