@@ -30,8 +30,9 @@ from roadprep.sources.tables import CSV_FILES, FEED, RECORDS, read_table
 P = ACCIDENTS
 
 
-def records(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, RECORDS)
+def records(spark: SparkSession, tables: str, spread: bool = False) -> DataFrame:
+    """The raw accident table; ``spread`` for jobs with heavy work per row."""
+    return read_table(spark, tables, RECORDS, spread)
 
 
 def feed(spark: SparkSession, tables: str) -> DataFrame:
@@ -306,22 +307,22 @@ def monthly_accident_counts(spark: SparkSession, tables: str) -> DataFrame:
 def clean_accidents(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The clean accident table, written with its audit and NULL profiles."""
     target = output or scratch_path(spark, "cleaned")
-    cleaned = run_cleaning(records(spark, tables), clean_path=f"{target}/clean")
+    cleaned = run_cleaning(records(spark, tables, spread=True), clean_path=f"{target}/clean")
     save_reports(cleaned.reports(), f"{target}/reports")
     return cleaned.clean
 
 
 def cleaning_audit(spark: SparkSession, tables: str) -> DataFrame:
-    return run_cleaning(records(spark, tables)).audit
+    return run_cleaning(records(spark, tables, spread=True)).audit
 
 
 def null_counts_after_clean(spark: SparkSession, tables: str) -> DataFrame:
-    return run_cleaning(records(spark, tables)).nulls_after
+    return run_cleaning(records(spark, tables, spread=True)).nulls_after
 
 
 def invalid_row_quarantine(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Rows cleaning rejects, with reasons; written beside the clean table."""
-    raw = records(spark, tables)
+    raw = records(spark, tables, spread=True)
     target = output or scratch_path(spark, "cleaned")
     cleaned = run_cleaning(raw, clean_path=f"{target}/clean")
     cleaned.quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
@@ -330,7 +331,7 @@ def invalid_row_quarantine(spark: SparkSession, tables: str, output: str | None
 
 def entry_top_road_weather(spark: SparkSession, tables: str) -> DataFrame:
     """The ten road type and weather combinations with the most clean accidents."""
-    rows = clean_uncapped(records(spark, tables))
+    rows = clean_uncapped(records(spark, tables, spread=True))
     return summarize.top_groups(summarize.group_summary(rows, normalize_keys=False))
 
 
@@ -343,7 +344,7 @@ def reduce_accidents(spark: SparkSession, tables: str, output: str | None = None
 
 def featurize_accidents(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Every model feature of every clean accident, without balancing."""
-    reduced = run_reduction(run_cleaning(records(spark, tables)).clean)
+    reduced = run_reduction(run_cleaning(records(spark, tables, spread=True)).clean)
     featured = run_features(reduced.rows)
     save_reports(featured.reports(), output or scratch_path(spark, "feature_reports"))
     return featured.table
@@ -351,20 +352,20 @@ def featurize_accidents(spark: SparkSession, tables: str, output: str | None = N
 
 def balanced_group_summary(spark: SparkSession, tables: str) -> DataFrame:
     """The road and weather summary of the balanced training rows."""
-    _, balanced = balanced_clean_rows(records(spark, tables))
+    _, balanced = balanced_clean_rows(records(spark, tables, spread=True))
     return summarize.group_summary(balanced, normalize_keys=False)
 
 
 def prepare_training_table(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The whole job; the training table is also written as CSV parts."""
     target = output or scratch_path(spark, "training_table")
-    return run_job(records(spark, tables), f"{target}/csv", report_path=f"{target}/reports").table
+    return run_job(records(spark, tables, spread=True), f"{target}/csv", report_path=f"{target}/reports").table
 
 
 def reference_output_columns(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The training table without the later features, also written as CSV parts."""
     target = output or scratch_path(spark, "training_table_plain")
-    return run_job(records(spark, tables), f"{target}/csv", with_features=False).table
+    return run_job(records(spark, tables, spread=True), f"{target}/csv", with_features=False).table
 
 
 def write_accident_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -71,15 +71,17 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """Read one Parquet table of a tables folder by name.
 
-    A table stored as fewer row groups than the session has cores scans in
-    fewer tasks than cores; such a small table is spread round-robin so the
-    row-level work after the scan runs on every core. A large table already
-    scans in many tasks and is read as it is.
+    With ``spread``, a table stored as fewer row groups than the session has
+    cores (so it scans in fewer tasks than cores) is spread round-robin, and
+    heavy row-level work after the scan runs on every core. A large table
+    already scans in many tasks and is read as it is.
     """
     df = spark.read.parquet(table_path(folder, name))
+    if not spread:
+        return df
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
