@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from roadprep.functions import (
     col,
@@ -180,7 +179,3 @@ def cast_doubles(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """Read the present columns as decimal numbers; bad text becomes NULL."""
     names = [n for n in columns if n in df.columns]
     return replace_columns(df, {n: decimal_number(col(n), data_type(df, n)) for n in names})
-
-
-def is_string(df: DataFrame, name: str) -> bool:
-    return isinstance(data_type(df, name), T.StringType)

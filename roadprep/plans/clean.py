@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from roadprep.functions import col, has_columns, string_columns
 from roadprep.operators.clean import (
+    apply_validity_filters,
     cast_ints,
     dedup_by_key,
     dedup_rows,
@@ -44,7 +45,7 @@ from roadprep.operators.outliers import (
 )
 from roadprep.operators.profile import null_count_expr, null_counts
 from roadprep.preset import ACCIDENTS, AccidentPreset
-from roadprep.session import stage
+from roadprep.session import replace_output, stage
 
 REASON = "reason"
 MISSING_LABEL = "missing_label"
@@ -186,11 +187,7 @@ def valid_rows(raw: DataFrame, preset: AccidentPreset = ACCIDENTS) -> DataFrame:
     """Labelled rows, filled and trimmed, that pass every validity rule."""
     strings = string_columns(raw)
     df = drop_missing_label(raw, preset.label) if preset.label in raw.columns else raw
-    df = filled_and_trimmed(df, preset, strings)
-    cond = F.lit(True)
-    for _, passes in validity_rules(df, preset):
-        cond = cond & passes
-    return df.where(cond)
+    return apply_validity_filters(filled_and_trimmed(df, preset, strings), preset)
 
 
 def deduplicated_rows(raw: DataFrame, preset: AccidentPreset = ACCIDENTS) -> DataFrame:
@@ -251,7 +248,7 @@ def clean_accidents(raw: DataFrame, preset: AccidentPreset = ACCIDENTS,
     if clean_path is None:
         clean = stage(standardized, "clean")
     else:
-        standardized.write.mode("overwrite").parquet(clean_path)
+        replace_output(standardized.write, standardized, clean_path)
         clean = raw.sparkSession.read.parquet(clean_path)
     return CleanResult(raw, clean, fence_table, deduplicated, preset)
 

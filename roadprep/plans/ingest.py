@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadprep.session import replace_output
 from roadprep.sources.csv import ingest_csv
 from roadprep.sources.tables import ACCIDENT_SCHEMA
 
@@ -18,6 +19,6 @@ def ingest_accident_files(spark: SparkSession, folder: str, output: str,
                           source_column: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Write ``output/typed`` and ``output/quarantine`` and return both tables."""
     typed, rejected = ingest_csv(spark, folder, ACCIDENT_SCHEMA, source_column)
-    typed.write.mode("overwrite").parquet(f"{output}/typed")
-    rejected.write.mode("overwrite").parquet(f"{output}/quarantine")
+    replace_output(typed.write, typed, f"{output}/typed")
+    replace_output(rejected.write, rejected, f"{output}/quarantine")
     return spark.read.parquet(f"{output}/typed"), spark.read.parquet(f"{output}/quarantine")

@@ -23,7 +23,7 @@ from roadprep.plans.prepare import balanced_clean_rows, prepare_training_table a
 from roadprep.plans.reduce import reduce_accidents as run_reduction
 from roadprep.plans.reports import save_reports
 from roadprep.preset import ACCIDENTS, IS_WEEKEND, TIME_PERIOD
-from roadprep.session import scratch_path
+from roadprep.session import replace_output, scratch_path
 from roadprep.sources import csv as csv_io
 from roadprep.sources.tables import CSV_FILES, FEED, RECORDS, read_table
 
@@ -325,7 +325,7 @@ def invalid_row_quarantine(spark: SparkSession, tables: str, output: str | None
     raw = records(spark, tables, spread=True)
     target = output or scratch_path(spark, "cleaned")
     cleaned = run_cleaning(raw, clean_path=f"{target}/clean")
-    cleaned.quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
+    replace_output(cleaned.quarantine.write, cleaned.quarantine, f"{target}/quarantine")
     return spark.read.parquet(f"{target}/quarantine")
 
 
@@ -388,6 +388,6 @@ def merge_feed_into_accidents(spark: SparkSession, tables: str, output: str | No
     latest = upsert.latest_per_key(feed(spark, tables))
     merged = upsert.merge_latest(records(spark, tables), latest)
     target = output or scratch_path(spark, "accidents_current")
-    merged.write.mode("overwrite").parquet(target)
+    replace_output(merged.write, merged, target)
     return spark.read.parquet(target)
 

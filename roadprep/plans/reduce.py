@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from roadprep.operators.features import drop_columns
 from roadprep.operators.summarize import group_count, group_summary, top_groups
 from roadprep.plans.reports import save_reports
+from roadprep.session import replace_output
 from roadprep.preset import ACCIDENTS, AccidentPreset
 
 
@@ -27,7 +28,7 @@ class ReduceResult:
         """Write the summary once; the top groups and the group count are read
         from the written summary, a table of one row per group."""
         path = f"{folder.rstrip('/')}/group_summary"
-        self.summary.write.mode("overwrite").parquet(path)
+        replace_output(self.summary.write, self.summary, path)
         written = self.summary.sparkSession.read.parquet(path)
         save_reports({"top_groups": top_groups(written, top_k), "group_count": group_count(written)}, folder)
 

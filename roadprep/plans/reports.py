@@ -11,6 +11,8 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from roadprep.session import replace_output
+
 log = logging.getLogger("roadprep")
 
 
@@ -19,7 +21,7 @@ def save_reports(reports: dict[str, DataFrame], folder: str) -> dict[str, str]:
     paths = {}
     for name, df in reports.items():
         path = f"{folder.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        replace_output(df.write, df, path)
         paths[name] = path
         log.info("report %s written to %s", name, path)
     return paths

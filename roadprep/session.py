@@ -49,3 +49,28 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def _filesystem(spark: SparkSession, path: str):
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
+
+
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Allow replacing ``path`` only when it is absent or a finished Spark output.
+
+    Jobs replace their own earlier output whole on a rerun; a folder without
+    Spark's ``_SUCCESS`` marker is something else and is never deleted.
+    """
+    fs, target = _filesystem(spark, path)
+    if not fs.exists(target):
+        return
+    marker = spark._jvm.org.apache.hadoop.fs.Path(target, "_SUCCESS")
+    if not fs.exists(marker):
+        raise ValueError(f"refusing to replace {path}: it is not an earlier output of a Spark job")
+
+
+def replace_output(writer, df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write ``df`` with ``writer`` (a configured DataFrameWriter) over ``path``."""
+    check_replaceable(df.sparkSession, path)
+    writer.mode("overwrite").format(fmt).save(path)

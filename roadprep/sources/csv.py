@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadprep.functions import col
-from roadprep.session import stage
+from roadprep.session import replace_output, stage
 
 CORRUPT = "_corrupt_record"
 
@@ -113,7 +113,7 @@ def write_lossy_csv(df: DataFrame, path: str) -> None:
     parts of an earlier run behind. Rows are written by the tasks that hold
     them; nothing passes through the driver.
     """
-    lossy_frame(df).write.mode("overwrite").options(**LOSSY_WRITE_OPTIONS).csv(path)
+    replace_output(lossy_frame(df).write.options(**LOSSY_WRITE_OPTIONS), df, path, "csv")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -23,6 +23,7 @@ from roadprep.operators.sample import label_of
 from roadprep.operators.upsert import UPDATED_AT, latest_per_key, merge_latest
 from roadprep.plans.clean import standardize, valid_rows
 from roadprep.preset import ACCIDENTS, DATE_STD, TIME_STD, AccidentPreset
+from roadprep.session import replace_output
 from roadprep.sources.tables import ACCIDENT_COLUMNS, FEED_SCHEMA
 
 FEED_KEYS = ("feed_seq", "received_at")
@@ -98,7 +99,7 @@ def run_class_counts(spark: SparkSession, landing: str, sink: str, checkpoint: s
         F.count(F.lit(1)).alias("n_messages"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+        replace_output(batch.write, batch, sink)
 
     query = (counts.writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", checkpoint)
@@ -123,7 +124,7 @@ def init_store(spark: SparkSession, base: DataFrame, store: str) -> None:
     table = base.select(*[col(n) for n in base.columns if n != UPDATED_AT],
                         (col(UPDATED_AT) if UPDATED_AT in base.columns
                          else F.lit(None).cast("timestamp")).alias(UPDATED_AT))
-    table.write.mode("overwrite").parquet(f"{store}/base")
+    replace_output(table.write, table, f"{store}/base")
 
 
 def read_store(spark: SparkSession, store: str, key: str = ACCIDENTS.key) -> DataFrame:
@@ -154,8 +155,8 @@ def run_merge_feed(spark: SparkSession, base: DataFrame, landing: str, store: st
     init_store(spark, base, store)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        latest_per_key(batch, key).write.mode("overwrite").parquet(
-            f"{store}/changes/batch={batch_id}")
+        latest = latest_per_key(batch, key)
+        replace_output(latest.write, latest, f"{store}/changes/batch={batch_id}")
 
     stream = read_feed_stream(spark, landing, files_per_batch)
     query = (stream.writeStream.foreachBatch(commit)
@@ -167,8 +168,8 @@ def run_merge_feed(spark: SparkSession, base: DataFrame, landing: str, store: st
 
 def save_state(fences: DataFrame, dictionary: DataFrame, folder: str) -> None:
     """Store learned fences and the category dictionary as tables."""
-    fences.write.mode("overwrite").parquet(f"{folder}/fences")
-    dictionary.write.mode("overwrite").parquet(f"{folder}/dictionary")
+    replace_output(fences.write, fences, f"{folder}/fences")
+    replace_output(dictionary.write, dictionary, f"{folder}/dictionary")
 
 
 def apply_state(df: DataFrame, fences: dict, dictionary: DataFrame,

@@ -128,3 +128,13 @@ def test_apply_stored_state_to_messages(spark):
     cleaned = streams.clean_messages(msg.withColumn("number_of_vehicles", F.lit(9)))
     out = streams.apply_state(cleaned, fences, dictionary).collect()[0]
     assert (out.speed_limit, out.number_of_vehicles, out.road_type_idx, out.weather_conditions_idx) == (30, 3, 0, None)
+
+
+def test_outputs_replace_only_earlier_spark_outputs(spark):
+    import pytest
+    folder = fresh("foreign")
+    _write(os.path.join(folder, "keep.txt"), "not written by Spark")
+    df = spark.createDataFrame([("a",)], "s string")
+    with pytest.raises(ValueError):
+        csv_io.write_lossy_csv(df, folder)
+    assert os.path.exists(os.path.join(folder, "keep.txt"))
