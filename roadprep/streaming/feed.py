@@ -142,6 +142,18 @@ def read_store(spark: SparkSession, store: str, key: str = ACCIDENTS.key) -> Dat
     return merge_latest(base, latest_per_key(changes, key), key)
 
 
+def compact_store(spark: SparkSession, store: str, target: str, key: str = ACCIDENTS.key) -> DataFrame:
+    """Fold a store's change log into the base of a new store at ``target``.
+
+    The current table is written once as the new base; the old store is left
+    as it is, so readers of it are never disturbed. Later streams continue on
+    the new store with a fresh checkpoint. Returns the new store's table.
+    """
+    current = read_store(spark, store, key)
+    replace_output(current.write, current, f"{target}/base")
+    return spark.read.parquet(f"{target}/base")
+
+
 def run_merge_feed(spark: SparkSession, base: DataFrame, landing: str, store: str, checkpoint: str,
                    files_per_batch: int | None = None, key: str = ACCIDENTS.key) -> DataFrame:
     """Keep an accident table current by upserting streamed feed messages.

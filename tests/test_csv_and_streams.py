@@ -119,6 +119,8 @@ def test_streams_resume_without_loss_or_repeats(spark):
     assert current["K2"].accident_severity == "Fatal"
     assert current["K9"].updated_at is None and current["K3"].updated_at is not None
     assert merged.count() == 4
+    compacted = streams.compact_store(spark, store_base, os.path.join(root, "store2"))
+    assert sorted(map(str, compacted.collect())) == sorted(map(str, merged.collect()))
 
 
 def test_apply_stored_state_to_messages(spark):
