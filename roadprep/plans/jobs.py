@@ -362,7 +362,7 @@ def prepare_training_table(spark: SparkSession, tables: str, output: str | None
     return run_job(records(spark, tables, spread=True), f"{target}/csv", report_path=f"{target}/reports").table
 
 
-def reference_output_columns(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def training_table_without_features(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The training table without the later features, also written as CSV parts."""
     target = output or scratch_path(spark, "training_table_plain")
     return run_job(records(spark, tables, spread=True), f"{target}/csv", with_features=False).table

@@ -58,8 +58,8 @@ def prepare_training_table(raw: DataFrame, output_path: str | None = None,
                            seed: int | None = None, report_path: str | None = None) -> TrainingResult:
     """Run the whole job; write the table as headed CSV parts when a path is given.
 
-    With ``with_features`` off the table holds only what the original job
-    wrote: the balanced, reduced rows with numeric coordinates and the hour.
+    With ``with_features`` off the table is the plain training table: the
+    balanced, reduced rows with numeric coordinates and the hour only.
     The output folder is replaced whole on every run. The reports are written
     under ``report_path`` when given.
     """
