@@ -15,7 +15,7 @@ from roadprep.preset import ACCIDENTS
 
 # Dictionaries up to this many entries are applied as literal maps inside the
 # projection; larger ones are joined, with Spark's size-checked broadcast.
-MAX_INLINE_ENTRIES = 20_000
+MAX_INLINE_ENTRIES = 1_000
 
 
 def category_dictionary(df: DataFrame, columns: tuple[str, ...] = ACCIDENTS.category_columns,

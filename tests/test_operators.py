@@ -302,3 +302,13 @@ def test_clean_accidents_audit_adds_up(spark, tables_small):
         lo, hi = fences[name].lower_fence, fences[name].upper_fence
         bad = result.clean.where((F.col(name) < math.floor(lo) - 1) | (F.col(name) > hi))
         assert bad.count() == 0
+
+
+def test_large_dictionary_is_joined(spark):
+    from roadprep.operators import encode as enc
+    values = [(f"v{i:05d}",) for i in range(enc.MAX_INLINE_ENTRIES + 5)]
+    df = spark.createDataFrame(values + [(None,)], "road_type string")
+    dictionary = enc.category_dictionary(df, ("road_type",))
+    out = enc.index_encode(df, dictionary, ("road_type",))
+    got = {r.road_type: r.road_type_idx for r in out.collect()}
+    assert got[None] is None and got["v00000"] == 0 and got[f"v{enc.MAX_INLINE_ENTRIES + 4:05d}"] == len(values) - 1
