@@ -249,13 +249,14 @@ MONTH_QUARTER_SQL = ("SELECT *, CAST(month(" + _f(DATE, x="accident_date") + ")
                      "CAST(quarter(" + _f(DATE, x="accident_date") + ") AS INTEGER) AS Quarter "
                      "FROM accident_records")
 
+# Feed arrival times as naive UTC timestamps, as Spark returns them in a UTC session.
 FEED_LATEST_VERSION_SQL = (
-    "SELECT * FROM accident_feed QUALIFY row_number() OVER (PARTITION BY accident_index "
-    "ORDER BY received_at DESC, feed_seq DESC) = 1")
+    "SELECT * REPLACE (timezone('UTC', received_at) AS received_at) FROM accident_feed "
+    "QUALIFY row_number() OVER (PARTITION BY accident_index ORDER BY received_at DESC, feed_seq DESC) = 1")
 
 MERGE_FEED_INTO_ACCIDENTS_SQL = (
     "WITH l AS (" + FEED_LATEST_VERSION_SQL + ") "
-    "SELECT r.*, CAST(NULL AS TIMESTAMPTZ) AS updated_at FROM accident_records r "
+    "SELECT r.*, CAST(NULL AS TIMESTAMP) AS updated_at FROM accident_records r "
     "WHERE r.accident_index IS NULL OR r.accident_index NOT IN (SELECT accident_index FROM l) "
     "UNION ALL SELECT " + _ALL_LIST + ", received_at AS updated_at FROM l")
 
