@@ -24,6 +24,7 @@ from roadprep.plans.reduce import reduce_accidents as run_reduction
 from roadprep.plans.reports import save_reports
 from roadprep.preset import ACCIDENTS, IS_WEEKEND, TIME_PERIOD
 from roadprep.session import replace_output, scratch_path
+from roadprep.streaming.feed import arrival_day
 from roadprep.sources import csv as csv_io
 from roadprep.sources.tables import CSV_FILES, FEED, RECORDS, read_table
 
@@ -383,6 +384,33 @@ def feed_latest_version(spark: SparkSession, tables: str) -> DataFrame:
     return upsert.latest_per_key(feed(spark, tables))
 
 
+# Arrival delay bands, in days after the accident date: name, first day, last day.
+DELAY_BANDS = (("before_accident", None, -1), ("same_day", 0, 0), ("within_week", 1, 7),
+               ("within_month", 8, 30), ("within_half_year", 31, 182), ("later", 183, None))
+
+
+def feed_arrival_delay(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct feed messages per band of days between accident date and arrival.
+
+    The arrival day is the UTC date of ``received_at``; messages whose accident
+    date does not parse form the ``unknown_date`` band. Useful for choosing
+    how late a stream must still accept a message.
+    """
+    messages = feed(spark, tables).dropDuplicates(["feed_seq"])
+    days = F.datediff(arrival_day(F.col("received_at")),
+                      date_from_text(col(P.date), data_type(messages, P.date)))
+    band = F.when(days.isNull(), F.lit("unknown_date"))
+    for name, lo, hi in DELAY_BANDS:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (days >= lo)
+        if hi is not None:
+            cond = cond & (days <= hi)
+        band = band.when(cond, F.lit(name))
+    return messages.groupBy(band.alias("delay_band")).agg(
+        F.count(F.lit(1)).alias("n_messages"), F.min(days).alias("min_days"), F.max(days).alias("max_days"))
+
+
 def merge_feed_into_accidents(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Upsert the feed into the accident table by key and store the result."""
     latest = upsert.latest_per_key(feed(spark, tables))

@@ -254,6 +254,16 @@ FEED_LATEST_VERSION_SQL = (
     "SELECT * REPLACE (timezone('UTC', received_at) AS received_at) FROM accident_feed "
     "QUALIFY row_number() OVER (PARTITION BY accident_index ORDER BY received_at DESC, feed_seq DESC) = 1")
 
+_DELAY = ("date_diff('day', " + _f(DATE, x="accident_date")
+          + ", CAST(timezone('UTC', received_at) AS DATE))")
+FEED_ARRIVAL_DELAY_SQL = (
+    "WITH m AS (SELECT * FROM accident_feed QUALIFY row_number() OVER (PARTITION BY feed_seq) = 1), "
+    "d AS (SELECT CAST(" + _DELAY + " AS INTEGER) AS days FROM m) "
+    "SELECT CASE WHEN days IS NULL THEN 'unknown_date' WHEN days <= -1 THEN 'before_accident' "
+    "WHEN days = 0 THEN 'same_day' WHEN days <= 7 THEN 'within_week' WHEN days <= 30 THEN 'within_month' "
+    "WHEN days <= 182 THEN 'within_half_year' ELSE 'later' END AS delay_band, "
+    "count(*)::BIGINT AS n_messages, min(days) AS min_days, max(days) AS max_days FROM d GROUP BY 1")
+
 MERGE_FEED_INTO_ACCIDENTS_SQL = (
     "WITH l AS (" + FEED_LATEST_VERSION_SQL + ") "
     "SELECT r.*, CAST(NULL AS TIMESTAMP) AS updated_at FROM accident_records r "

@@ -47,6 +47,7 @@ CASES = [
     (jobs.month_quarter, sql.MONTH_QUARTER_SQL),
     (jobs.feed_latest_version, sql.FEED_LATEST_VERSION_SQL),
     (jobs.merge_feed_into_accidents, sql.MERGE_FEED_INTO_ACCIDENTS_SQL),
+    (jobs.feed_arrival_delay, sql.FEED_ARRIVAL_DELAY_SQL),
     (jobs.table_shape, sql.TABLE_SHAPE_SQL),
     (jobs.null_counts, sql.NULL_COUNTS_SQL),
     (jobs.total_nulls, sql.TOTAL_NULLS_SQL),
