@@ -58,7 +58,12 @@ def count_by(df: DataFrame, keys: dict[str, Column], name: str = "n_rows") -> Da
 
 def severity_rates(df: DataFrame, flag: Column, flag_name: str, label: Column) -> DataFrame:
     """Per flag value: rows, per-class counts and the fatal and serious shares."""
-    counts = df.groupBy(flag.alias(flag_name)).agg(
+    return severity_rates_by(df, {flag_name: flag}, label)
+
+
+def severity_rates_by(df: DataFrame, keys: dict[str, Column], label: Column) -> DataFrame:
+    """Per key combination: rows, per-class counts and the fatal and serious shares."""
+    counts = df.groupBy(*[e.alias(k) for k, e in keys.items()]).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count(F.when(label == "fatal", 1)).alias("n_fatal"),
         F.count(F.when(label == "serious", 1)).alias("n_serious"),

@@ -295,6 +295,16 @@ def severity_by_road_class(spark: SparkSession, tables: str) -> DataFrame:
                                     "first_road_class", label)
 
 
+def district_severity_rates(spark: SparkSession, tables: str) -> DataFrame:
+    """Labelled raw rows per police force and district (trimmed, lowercased),
+    with per-class counts and the fatal and serious shares."""
+    df = records(spark, tables)
+    label = sample.label_of(df)
+    return summarize.severity_rates_by(df.where(label.isNotNull()), {
+        "police_force": normalized_text(col("police_force")),
+        "local_authority_district": normalized_text(col("local_authority_district"))}, label)
+
+
 def monthly_accident_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Raw rows per calendar year, month and severity class."""
     df = records(spark, tables)

@@ -197,6 +197,15 @@ SEVERITY_BY_ROAD_CLASS_SQL = (
     "n_fatal / n_rows AS fatal_share, n_serious / n_rows AS serious_share "
     + _LABELLED + " GROUP BY ALL")
 
+DISTRICT_SEVERITY_RATES_SQL = (
+    "SELECT lower(trim(police_force, ' ')) AS police_force, "
+    "lower(trim(local_authority_district, ' ')) AS local_authority_district, count(*)::BIGINT AS n_rows, "
+    "count(*) FILTER (WHERE " + LABEL + " = 'fatal')::BIGINT AS n_fatal, "
+    "count(*) FILTER (WHERE " + LABEL + " = 'serious')::BIGINT AS n_serious, "
+    "count(*) FILTER (WHERE " + LABEL + " = 'slight')::BIGINT AS n_slight, "
+    "n_fatal / n_rows AS fatal_share, n_serious / n_rows AS serious_share "
+    + _LABELLED + " GROUP BY ALL")
+
 MONTHLY_ACCIDENT_COUNTS_SQL = (
     "SELECT CAST(year(" + _f(DATE, x="accident_date") + ") AS INTEGER) AS year, "
     "CAST(month(" + _f(DATE, x="accident_date") + ") AS INTEGER) AS month, "

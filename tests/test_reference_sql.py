@@ -34,6 +34,7 @@ CASES = [
     (jobs.high_risk_severity_rates, sql.HIGH_RISK_SEVERITY_RATES_SQL),
     (jobs.monthly_accident_counts, sql.MONTHLY_ACCIDENT_COUNTS_SQL),
     (jobs.severity_by_road_class, sql.SEVERITY_BY_ROAD_CLASS_SQL),
+    (jobs.district_severity_rates, sql.DISTRICT_SEVERITY_RATES_SQL),
     (jobs.group_summary, sql.GROUP_SUMMARY_SQL),
     (jobs.top_groups, sql.TOP_GROUPS_SQL),
     (jobs.group_count, sql.GROUP_COUNT_SQL),
