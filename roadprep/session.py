@@ -51,6 +51,19 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the checkpoint folder until no plan refers to it.
+
+    Spark removes the files itself where ``spark.cleaner.referenceTracking.cleanCheckpoints``
+    is on.
+    """
+    context = df.sparkSession.sparkContext
+    root = checkpoint_root(df.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return df.checkpoint()
+
+
 def _filesystem(spark: SparkSession, path: str):
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
