@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadprep.llm import packing, token_counts
+from roadprep.llm import packing, simhash, token_counts, window_dedup
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -28,3 +28,15 @@ def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Every document placed in training sequences of 2,048 tokens."""
     return packing.pack_documents(_table(spark, tables, "documents"), byte_vocabulary())
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's SimHash over three-word shingles and its group within two bits."""
+    groups = simhash.near_duplicate_groups(_table(spark, tables, "documents"), words=3, max_bits=2)
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def documents_without_repeated_windows(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document after removing 20-word sequences that came before."""
+    kept = window_dedup.remove_repeated_windows(_table(spark, tables, "documents"), words=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

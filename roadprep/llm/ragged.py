@@ -173,3 +173,15 @@ def unpack(data: bytes, kind: str, count: int) -> np.ndarray:
     width = np.dtype(kind).itemsize
     planes = np.frombuffer(pa.decompress(data, count * width, codec="zstd"), np.uint8)
     return np.ascontiguousarray(planes.reshape(width, count).T).view(kind).reshape(count)
+
+
+def join_words(data: np.ndarray, words: Words, keep: np.ndarray) -> pa.Array:
+    """The kept words of each text, joined by one space, as an Arrow string column."""
+    row = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))[keep]
+    starts, sizes = words.starts[keep], (words.ends - words.starts)[keep]
+    gap = np.append(row[1:] == row[:-1], False)[:len(row)].astype(np.int64)
+    after = np.cumsum(sizes + gap)
+    joined = np.full(int(after[-1]) if len(after) else 0, 0x20, np.uint8)
+    joined[ranges(after - gap - sizes, sizes)] = data[ranges(starts, sizes)]
+    lengths = np.bincount(row, sizes + gap, len(words.first) - 1).astype(np.int64)
+    return text_column(joined, lengths, pa.string())
