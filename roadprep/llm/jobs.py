@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadprep.llm import packing, simhash, token_counts, window_dedup
+from roadprep.llm import packing, simhash, suffix_dedup, token_counts, window_dedup
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -40,3 +40,9 @@ def documents_without_repeated_windows(spark: SparkSession, tables: str) -> Data
     """What is left of every document after removing 20-word sequences that came before."""
     kept = window_dedup.remove_repeated_windows(_table(spark, tables, "documents"), words=20)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def documents_without_earlier_strings(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document after removing 50-byte strings of earlier documents."""
+    kept = suffix_dedup.remove_earlier_strings(_table(spark, tables, "documents"), length=50)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

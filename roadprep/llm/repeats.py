@@ -99,7 +99,7 @@ def find_repeated(documents: DataFrame, keys_of: Callable[[pa.RecordBatch], Iter
              .mapInArrow(merged, "segment int, flags binary, keys long"))
     result, total = RepeatedKeys(rows, width_bits), 0
     size = 1 << segment_bits - 3
-    for segment, flags, keys in parts.toLocalIterator():
+    for segment, flags, keys in parts.collect():
         row, place = divmod(segment, segments)
         result.flags[row, place * size:(place + 1) * size] = unpack(flags, "u1", size)
         total += keys

@@ -38,19 +38,17 @@ def near_duplicate_groups(documents: DataFrame, words: int = 3, max_bits: int =
     Two documents are linked if their fingerprints differ in at most ``max_bits``
     bits; a group is everything reachable over links. Returns doc_id, fingerprint
     (long) and component_id, the smallest doc_id of the group. Texts without words
-    have fingerprint 0 and are linked like any other. A NULL doc_id belongs to its
-    group but never names it unless the group has no other. Other columns are ignored.
+    have fingerprint 0 and are linked like any other. A row with a NULL doc_id is
+    linked to nothing and has a NULL component_id. Other columns are ignored.
     """
     prints = checkpoint(fingerprints(documents, words))
-    distinct = checkpoint(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
-    links = near_links(distinct, max_bits)
-    groups = connected_components(links.select(F.col("left").alias("a"), F.col("right").alias("b")))
-    smallest = (distinct.join(groups, distinct["fingerprint"] == groups["node"], "left")
-                .select("fingerprint", F.coalesce("component", "fingerprint").alias("component"), "doc_id"))
-    smallest = checkpoint(smallest)
-    least = smallest.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = smallest.join(least, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    distinct = checkpoint(prints.filter("doc_id is not null").groupBy("fingerprint")
+                          .agg(F.min("doc_id").alias("first_id")))
+    groups = connected_components(near_links(distinct, max_bits))
+    named = (distinct.join(groups, distinct["first_id"] == groups["node"], "left")
+             .select(F.col("fingerprint").alias("print"), F.coalesce("component", "first_id").alias("component_id")))
+    matches = (F.col("fingerprint") == F.col("print")) & F.col("doc_id").isNotNull()
+    return prints.join(named, matches, "left").select("doc_id", "fingerprint", "component_id")
 
 
 def fingerprints(documents: DataFrame, words: int) -> DataFrame:
@@ -102,13 +100,13 @@ def majority(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:
-    """Pairs (left, right) of different fingerprints within ``max_bits`` bits, each once.
+    """Pairs (a, b) of first_id whose fingerprints differ in at most ``max_bits`` bits.
 
     If the partitions' thresholds add up to ``max_bits`` less their number plus one,
     two fingerprints within ``max_bits`` are within the threshold of at least one
     partition. Each fingerprint is therefore looked up by its bits in each
     partition and by every change to them within the threshold; what is found is
-    compared in full.
+    compared in full. A pair found in several partitions comes more than once.
     """
     partitions = plan_partitions(distinct, max_bits)
     value = F.col("fingerprint")
@@ -122,17 +120,18 @@ def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:
             for changed in combinations(partition.bits, size):
                 flipped = key.bitwiseXOR(F.lit(_signed(_mask(changed))))
                 probes.append(F.struct(F.lit(number).alias("partition"), flipped.alias("bits")))
-    left = _exploded(distinct, stored, "left")
-    right = _exploded(distinct, probes, "right")
+    left = _exploded(distinct, stored, "a", "left")
+    right = _exploded(distinct, probes, "b", "right")
     found = left.join(right, ["partition", "bits"]).filter(
         (F.col("left") < F.col("right"))
         & (F.bit_count(F.col("left").bitwiseXOR(F.col("right"))) <= max_bits))
-    return found.select("left", "right").distinct()
+    return found.select("a", "b")
 
 
-def _exploded(distinct: DataFrame, keys: list[Column], name: str) -> DataFrame:
-    return (distinct.select(F.col("fingerprint").alias(name), F.explode(F.array(*keys)).alias("key"))
-            .select(name, "key.partition", "key.bits"))
+def _exploded(distinct: DataFrame, keys: list[Column], name: str, value: str) -> DataFrame:
+    return (distinct.select(F.col("first_id").alias(name), F.col("fingerprint").alias(value),
+                            F.explode(F.array(*keys)).alias("key"))
+            .select(name, value, "key.partition", "key.bits"))
 
 
 def _mask(bits: tuple[int, ...]) -> int:
@@ -163,21 +162,22 @@ def plan_partitions(distinct: DataFrame, max_bits: int) -> list[Partition]:
 def bit_counts(distinct: DataFrame) -> tuple[int, np.ndarray]:
     """Number of fingerprints, and for each two bits how many have both."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        together = np.zeros((BITS, BITS), np.int64)
+        together, total = np.zeros((BITS, BITS), np.int64), 0
         for batch in batches:
+            total += len(batch)
             values = np.ascontiguousarray(batch.column(0).to_numpy())
             bits = np.unpackbits(values.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
             bits = bits.astype(np.float32)
             together += (bits.T @ bits).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(range(BITS)), *map(pa.array, together)],
-                                         ["bit", *(f"with_{bit}" for bit in range(BITS))])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(range(BITS)), *map(pa.array, together), pa.array(np.full(BITS, total))], ["bit", *columns])
 
-    columns = [f"with_{bit}" for bit in range(BITS)]
+    columns = [*(f"with_{bit}" for bit in range(BITS)), "total"]
     schema = ", ".join(f"{name} long" for name in ["bit", *columns])
     sums = distinct.select("fingerprint").mapInArrow(count, schema).groupBy("bit").agg(
         *(F.sum(name).alias(name) for name in columns))
-    rows = sorted(sums.collect())
-    return distinct.count(), np.array([row[1:] for row in rows], np.int64).reshape(-1, BITS)
+    rows = np.array(sorted(sums.collect()), np.int64).reshape(-1, BITS + 2)
+    return int(rows[0, -1]) if len(rows) else 0, rows[:, 1:-1]
 
 
 def group_bits(count: int, together: np.ndarray, number: int) -> list[tuple[int, ...]]:
