@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from roadprep.llm.ragged import (byte_lanes, covered, hash_spans, pack, ranges, scramble, text_blocks, text_column,
                                  unpack, window_starts)
 from roadprep.llm.repeats import find_repeated
+from roadprep.llm.spans import (BLOCK_DOCUMENTS, PACKED_SCHEMA, SPAN, block_spans, make_spans, pack_spans,
+                                spans_by_document)
 
 #: Bytes whose hash is compared to choose a minimiser.
 GRAM = 16
@@ -38,7 +40,6 @@ GATHERED_BYTES = 1 << 25
 SORTED_BYTES = 1 << 21
 
 _STRETCH = np.dtype([("key", "u8"), ("doc_id", "i8"), ("start", "i8"), ("windows", "i8")])
-_SPAN = np.dtype([("doc_id", "i8"), ("start", "i8"), ("end", "i8")])
 _GROUP_SCHEMA = "bucket int, size long, bytes long, key binary, doc_id binary, start binary, windows binary, text binary"
 
 
@@ -65,6 +66,7 @@ def remove_earlier_strings(documents: DataFrame, length: int = 50, sketch: tuple
     repeated, total = find_repeated(known, keys_of, *sketch)
     repeated = documents.sparkSession.sparkContext.broadcast(repeated)
     buckets = max(1, -(-total // GROUP_STRETCHES))
+    blocks = max(1, -(-documents.count() // BLOCK_DOCUMENTS))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, texts, size = [], [], 0
@@ -88,7 +90,7 @@ def remove_earlier_strings(documents: DataFrame, length: int = 50, sketch: tuple
             yield from _by_bucket(np.concatenate(held), np.concatenate(texts), length, buckets)
 
     def copies(table: pa.Table) -> pa.Table:
-        found, texts, settled = [np.empty(0, _STRETCH)], [np.empty(0, np.uint8)], [np.empty(0, _SPAN)]
+        found, texts, settled = [np.empty(0, _STRETCH)], [np.empty(0, np.uint8)], [np.empty(0, SPAN)]
         for row in table.to_pylist():
             columns = {name: unpack(row[name], _STRETCH[name].str, row["size"])
                        for name in _STRETCH.names if row[name] is not None}
@@ -100,18 +102,11 @@ def remove_earlier_strings(documents: DataFrame, length: int = 50, sketch: tuple
             else:
                 found.append(part)
                 texts.append(np.frombuffer(pa.decompress(row["text"], row["bytes"], codec="zstd"), np.uint8))
-        spans = np.concatenate([*settled, earlier_copies(np.concatenate(found), np.concatenate(texts), length)])
-        spans = spans[np.argsort(spans["doc_id"], kind="stable")]
-        heads = np.flatnonzero(np.append([True], spans["doc_id"][1:] != spans["doc_id"][:-1])[:len(spans)])
-        cuts = np.append(heads, len(spans))
-        rows = [[part["start"].tobytes(), part["end"].tobytes()]
-                for part in (spans[a:b] for a, b in zip(cuts[:-1], cuts[1:]))]
-        return pa.table({"doc_id": spans["doc_id"][heads], "starts": pa.array([x[0] for x in rows], pa.binary()),
-                         "ends": pa.array([x[1] for x in rows], pa.binary())})
-
-    spans = (known.mapInArrow(candidates, _GROUP_SCHEMA).groupBy("bucket")
-             .applyInArrow(copies, "doc_id long, starts binary, ends binary")
-             .groupBy("doc_id").agg(F.collect_list(F.struct("starts", "ends")).alias("spans")))
+        found = earlier_copies(np.concatenate(found), np.concatenate(texts), length)
+        return pack_spans(np.concatenate([*settled, found]), blocks)
+
+    spans = spans_by_document(known.mapInArrow(candidates, _GROUP_SCHEMA).groupBy("bucket")
+                              .applyInArrow(copies, PACKED_SCHEMA))
     return documents.join(spans, "doc_id", "left").mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, text string")
 
@@ -134,10 +129,7 @@ def stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.nda
 
 
 def _spans(found: np.ndarray, length: int) -> np.ndarray:
-    spans = np.empty(len(found), _SPAN)
-    spans["doc_id"], spans["start"] = found["doc_id"], found["start"]
-    spans["end"] = found["start"] + found["windows"] + length - 1
-    return spans
+    return make_spans(found["doc_id"], found["start"], found["start"] + found["windows"] + length - 1)
 
 
 def fold_equal(found: np.ndarray, texts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -158,7 +150,7 @@ def earlier_copies(found: np.ndarray, texts: np.ndarray, length: int) -> np.ndar
     has the same minimiser, is compared by sorting suffixes.
     """
     if not len(found):
-        return np.empty(0, _SPAN)
+        return np.empty(0, SPAN)
     order, first, later = fold_equal(found, texts, length)
     result = [_spans(found[order[later]], length)]
     sizes = found["windows"] + length - 1
@@ -191,11 +183,9 @@ def earlier_copies(found: np.ndarray, texts: np.ndarray, length: int) -> np.ndar
         span = np.repeat(np.arange(len(begin)), members)
         own = ~later[which]
         which, span = order[which[own]], span[own]
-        spans = np.empty(len(which), _SPAN)
-        spans["doc_id"] = found["doc_id"][which]
-        spans["start"] = found["start"][which] + offset[begin][span]
-        spans["end"] = found["start"][which] + offset[last][span] + length
-        result.append(spans)
+        place = found["start"][which]
+        result.append(make_spans(found["doc_id"][which], place + offset[begin][span],
+                                 place + offset[last][span] + length))
     return np.concatenate(result)
 
 
@@ -291,15 +281,9 @@ def _by_bucket(found: np.ndarray, texts: np.ndarray, length: int, buckets: int)
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        spans = batch.column("spans").to_pylist()
         for block in text_blocks(batch.column("text")):
             data, bounds = block.data, block.bounds
-            edges = [np.empty((0, 2), np.int64)]
-            for i in range(block.stop - block.first):
-                for part in spans[block.first + i] or ():
-                    own = np.stack([np.frombuffer(part[name], np.int64) for name in ("starts", "ends")], axis=1)
-                    edges.append(np.minimum(own + bounds[i], bounds[i + 1]))
-            starts, ends = np.concatenate(edges).T
+            starts, ends = block_spans(batch, block.first, block.stop, bounds[:-1], bounds[1:])
             gone = covered(starts, ends, len(data))
             begins = gone.copy()
             begins[1:] &= ~gone[:-1]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from roadprep.llm.ragged import (covered, find_words, hash_spans, hash_windows, join_words, pack, text_blocks,
                                  unpack, window_starts)
 from roadprep.llm.repeats import find_repeated
+from roadprep.llm.spans import BLOCK_DOCUMENTS, PACKED_SCHEMA, block_spans, make_spans, pack_spans, spans_by_document
 
 #: Rows and bits of the sketch: 2 * 2 ** 28 counters, 64 MB once only repeats are kept.
 SKETCH = (2, 28)
@@ -50,6 +51,7 @@ def remove_repeated_windows(documents: DataFrame, words: int = 20, sketch: tuple
     repeated, total = find_repeated(known, keys_of, *sketch)
     repeated = documents.sparkSession.sparkContext.broadcast(repeated)
     buckets = max(1, -(-total // GROUP_WINDOWS))
+    blocks = max(1, -(-documents.count() // BLOCK_DOCUMENTS))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
@@ -80,31 +82,24 @@ def remove_repeated_windows(documents: DataFrame, words: int = 20, sketch: tuple
             (settled if row["settled"] else first).append(_read(row))
         _, later = split_first(np.concatenate(first))
         later = np.concatenate([later, *settled])
-        later = later[np.argsort(later["doc_id"], kind="stable")]
-        heads = np.flatnonzero(np.append([True], later["doc_id"][1:] != later["doc_id"][:-1])[:len(later)])
-        places = [part.tobytes() for part in np.split(later["place"], heads[1:])] if len(later) else []
-        return pa.table({"doc_id": later["doc_id"][heads], "places": pa.array(places, pa.binary())})
+        return pack_spans(make_spans(later["doc_id"], later["place"], later["place"] + words), blocks)
 
-    places = (known.mapInArrow(candidates, _GROUP_SCHEMA).groupBy("bucket")
-              .applyInArrow(later_windows, "doc_id long, places binary")
-              .groupBy("doc_id").agg(F.collect_list("places").alias("places")))
+    spans = spans_by_document(known.mapInArrow(candidates, _GROUP_SCHEMA).groupBy("bucket")
+                              .applyInArrow(later_windows, PACKED_SCHEMA))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places = batch.column("places").to_pylist()
             for block in text_blocks(batch.column("text")):
                 found = find_words(block.data, block.bounds)
-                starts = [np.frombuffer(part, np.int32) + found.first[i]
-                          for i in range(block.stop - block.first) for part in places[block.first + i] or ()]
-                starts = np.concatenate([np.empty(0, np.int64), *starts])
-                gone = covered(starts, starts + words, len(found.starts))
+                starts, ends = block_spans(batch, block.first, block.stop, found.first[:-1], found.first[1:])
+                gone = covered(starts, ends, len(found.starts))
                 gone_before = np.concatenate([[0], np.cumsum(gone)])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[block.first:block.stop], pa.array(np.diff(found.first)),
                      pa.array(np.diff(gone_before[found.first])), join_words(block.data, found, ~gone)],
                     ["doc_id", "n_words", "n_removed", "text"])
 
-    return documents.join(places, "doc_id", "left").mapInArrow(
+    return documents.join(spans, "doc_id", "left").mapInArrow(
         remove, "doc_id long, n_words long, n_removed long, text string")
 
 
