@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadprep.llm.ragged import (byte_lanes, covered, hash_spans, pack, ranges, scramble, text_blocks, text_column,
                                  unpack, window_starts)
@@ -43,7 +44,8 @@ _STRETCH = np.dtype([("key", "u8"), ("doc_id", "i8"), ("start", "i8"), ("windows
 _GROUP_SCHEMA = "bucket int, size long, bytes long, key binary, doc_id binary, start binary, windows binary, text binary"
 
 
-def remove_earlier_strings(documents: DataFrame, length: int = 50, sketch: tuple[int, int] = SKETCH) -> DataFrame:
+def remove_earlier_strings(documents: DataFrame, length: int = 50, sketch: tuple[int, int] = SKETCH,
+                           carry: bool = False) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that a smaller doc_id also has.
 
     Texts are UTF-8 bytes; strings stay within a document and are judged on the texts
@@ -51,13 +53,15 @@ def remove_earlier_strings(documents: DataFrame, length: int = 50, sketch: tuple
     n_removed, n_spans (maximal removed runs), kept (the remaining bytes) and text
     (its whole characters), one row per document row. A NULL text is empty. A
     document with a NULL doc_id is returned whole and makes nothing else a copy;
-    rows with the same doc_id are never copies of each other. Other columns are
+    rows with the same doc_id are never copies of each other. With ``carry`` a
+    struct named columns holds all columns of the row but text; otherwise they are
     ignored. ``length`` must be at least 16.
     """
     if length < GRAM:
         raise ValueError(f"length must be at least {GRAM}")
-    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    known = documents.filter("doc_id is not null")
+    others = [F.col(f"`{name}`") for name in documents.columns if name != "text"] if carry else [F.lit(None).alias("none")]
+    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.struct(*others).alias("columns"))
+    known = documents.filter("doc_id is not null").select("doc_id", "text")
 
     def keys_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for block in text_blocks(batch.column("text")):
@@ -107,8 +111,10 @@ def remove_earlier_strings(documents: DataFrame, length: int = 50, sketch: tuple
 
     spans = spans_by_document(known.mapInArrow(candidates, _GROUP_SCHEMA).groupBy("bucket")
                               .applyInArrow(copies, PACKED_SCHEMA))
-    return documents.join(spans, "doc_id", "left").mapInArrow(
-        _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, text string")
+    schema = (StructType().add("doc_id", "long").add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long")
+              .add("kept", "binary").add("text", "string").add(documents.schema["columns"]))
+    result = documents.join(spans, "doc_id", "left").mapInArrow(_remove, schema)
+    return result if carry else result.drop("columns")
 
 
 def stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -297,5 +303,5 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id")[block.first:block.stop], pa.array(np.diff(bounds)),
                  *map(pa.array, per_text), text_column(data[~gone], np.diff(bounds) - per_text[0]),
-                 text_column(data[whole], whole_sizes, pa.string())],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "text"])
+                 text_column(data[whole], whole_sizes, pa.string()), batch.column("columns")[block.first:block.stop]],
+                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "text", "columns"])
