@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes of text handled at once. A longer document is a block of its own.
-BLOCK_BYTES = 1 << 21
+#: Bytes of text handled at once, so that its arrays stay in a core's cache. A longer document is a block of its own.
+BLOCK_BYTES = 1 << 18
 
 #: Space, and tab to carriage return.
 WHITE_SPACE = np.zeros(256, bool)

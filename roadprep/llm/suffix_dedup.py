@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadprep.llm.ragged import (byte_lanes, covered, hash_spans, pack, ranges, scramble, text_blocks, text_column,
-                                 unpack, window_starts)
+                                 unpack)
 from roadprep.llm.repeats import find_repeated
 from roadprep.llm.spans import (BLOCK_DOCUMENTS, PACKED_SCHEMA, SPAN, block_spans, make_spans, pack_spans,
                                 spans_by_document)
@@ -38,7 +38,7 @@ GROUP_STRETCHES = 1 << 20
 GATHERED_BYTES = 1 << 25
 
 #: Bytes whose suffixes are sorted at once, if no single minimiser has more.
-SORTED_BYTES = 1 << 21
+SORTED_BYTES = 1 << 18
 
 _STRETCH = np.dtype([("key", "u8"), ("doc_id", "i8"), ("start", "i8"), ("windows", "i8")])
 _GROUP_SCHEMA = "bucket int, size long, bytes long, key binary, doc_id binary, start binary, windows binary, text binary"
@@ -119,9 +119,9 @@ def remove_earlier_strings(documents: DataFrame, length: int = 50, sketch: tuple
 
 def stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Minimiser, first start and number of consecutive strings of ``length`` bytes that share it."""
-    at = window_starts(bounds, length)
-    if not len(at):
-        return np.empty(0, np.uint64), at, at
+    places = len(data) - length + 1
+    if places < 1:
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
     lanes = byte_lanes(data)
     least = scramble(lanes[:-8] ^ scramble(lanes[8:], 1))          # hash of the 16 bytes from each place
     reach, width = 1, length - GRAM + 1
@@ -129,9 +129,14 @@ def stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.nda
         step = min(reach, width - reach)
         least = np.minimum(least[:-step], least[step:])
         reach += step
-    keys = least[at]
-    heads = np.flatnonzero(np.append([True], (keys[1:] != keys[:-1]) | (at[1:] != at[:-1] + 1)))
-    return keys[heads], at[heads], np.diff(heads, append=len(at))
+    least = least[:places]
+    last = np.maximum(bounds[1:] - length + 1, bounds[:-1])        # from here on a string would leave its text
+    edges = np.concatenate([bounds[:-1], last])
+    new = np.append([True], least[1:] != least[:-1])
+    new[edges[edges < places]] = True
+    heads = np.flatnonzero(new)
+    inside = heads < last[np.searchsorted(bounds, heads, "right") - 1]
+    return least[heads[inside]], heads[inside], np.diff(heads, append=places)[inside]
 
 
 def _spans(found: np.ndarray, length: int) -> np.ndarray:
@@ -201,9 +206,8 @@ def has_earlier_match(text: np.ndarray, starts: np.ndarray, owners: np.ndarray,
     Previous means of a smaller owner. In suffix order the longest match with any of
     them is with the nearest on the left or on the right.
     """
-    ranks = suffix_ranks(text, length)[starts]
-    order = np.argsort(ranks, kind="stable")
-    ranks, owners = ranks[order], owners[order]
+    order, ranks = _sorted(suffix_ranks(text, length)[starts], len(text).bit_length())
+    owners = owners[order]
     left = previous_smaller(owners)
     right = len(owners) - 1 - previous_smaller(owners[::-1])[::-1]
     found = (left >= 0) & (ranks[left] == ranks)
@@ -217,25 +221,40 @@ def has_earlier_match(text: np.ndarray, starts: np.ndarray, owners: np.ndarray,
 def suffix_ranks(text: np.ndarray, length: int) -> np.ndarray:
     """Rank of the suffix at each place by its first ``length`` bytes, by prefix doubling.
 
-    Zeros follow the end of the text. ``length`` is at least 8.
+    Zeros follow the end of the text. ``length`` is at least 5.
     """
-    ranks, width = _dense(byte_lanes(text)[:-1].byteswap()), 8
+    ranks, width = _dense(byte_lanes(text)[:-1].byteswap() >> np.uint64(24), 40), 5
+    size = len(text).bit_length()
     while width < length:
         step = min(width, length - width)
-        after = np.concatenate([ranks[step:] + 1, np.zeros(step, np.int64)])[:len(ranks)]
-        ranks = _dense(ranks << 32 | after)
+        after = np.concatenate([ranks[step:] + np.uint64(1), np.zeros(step, np.uint64)])[:len(ranks)]
+        ranks = _dense(ranks << np.uint64(size) | after, 2 * size)
         width += step
     return ranks
 
 
-def _dense(values: np.ndarray) -> np.ndarray:
-    order = np.argsort(values)
-    ordered = values[order]
-    ranks = np.empty(len(values), np.int64)
+def _dense(values: np.ndarray, bits: int) -> np.ndarray:
+    """0 for the least value, 1 for the next, and so on."""
+    order, ordered = _sorted(values, bits)
+    ranks = np.empty(len(values), np.uint64)
     ranks[order] = np.cumsum(np.append([False], ordered[1:] != ordered[:-1])[:len(values)])
     return ranks
 
 
+def _sorted(values: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Stable order of values below 2 ** ``bits``, and the values in that order.
+
+    Sorting values that carry their place in the low bits is several times faster
+    than sorting places; it is done where both fit in 64 bits.
+    """
+    size = len(values).bit_length()
+    if bits + size > 64:
+        order = np.argsort(values, kind="stable")
+        return order, values[order]
+    both = np.sort(values << np.uint64(size) | np.arange(len(values), dtype=np.uint64))
+    return (both & np.uint64((1 << size) - 1)).astype(np.int64), both >> np.uint64(size)
+
+
 def previous_smaller(values: np.ndarray) -> np.ndarray:
     """Place of the nearest smaller value before each, or -1.
 
