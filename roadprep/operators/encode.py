@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 from roadprep.functions import col, normalized_text
 from roadprep.preset import ACCIDENTS
 
-# Dictionaries up to this many entries are applied as literal maps inside the
-# projection; larger ones are joined, with Spark's size-checked broadcast.
-MAX_INLINE_ENTRIES = 1_000
-
 
 def category_dictionary(df: DataFrame, columns: tuple[str, ...] = ACCIDENTS.category_columns,
                         normalize: bool = True) -> DataFrame:
@@ -43,31 +39,15 @@ def index_encode(df: DataFrame, dictionary: DataFrame,
                  normalize: bool = True, suffix: str = "_idx") -> DataFrame:
     """Append ``<column>_idx``: the value's index in the dictionary.
 
-    NULL or unseen values give NULL. A small dictionary is collected once
-    (its size is checked first) and applied as a map literal; a large one is
-    left-joined per column.
+    NULL or unseen values give NULL; a value listed twice has its smallest index.
+    The dictionary is left-joined once per column. Give it as a stored table
+    (see ``roadprep.session``): Spark then knows its size and decides by
+    itself whether to broadcast it.
     """
-    present = [c for c in columns if c in df.columns]
-    wanted = dictionary.where(F.col("column_name").isin(present))
-    key = {c: (normalized_text(col(c).cast("string")) if normalize else col(c).cast("string"))
-           for c in present}
-    # One bounded fetch both checks the size and returns a small dictionary.
-    small = wanted.limit(MAX_INLINE_ENTRIES + 1).collect()
-    if len(small) <= MAX_INLINE_ENTRIES:
-        entries: dict[str, list] = {c: [] for c in present}
-        for r in small:
-            entries[r["column_name"]].extend([F.lit(r["value"]), F.lit(int(r["index"]))])
-        added = []
-        for c in present:
-            if entries[c]:
-                lookup = F.create_map(*entries[c])[key[c]].cast("int")
-            else:
-                lookup = F.lit(None).cast("int")
-            added.append(lookup.alias(c + suffix))
-        return df.select(*[col(n) for n in df.columns], *added)
     out = df
-    for i, c in enumerate(present):
-        side = wanted.where(F.col("column_name") == c).select(
-            F.col("value").alias(f"__v{i}"), F.col("index").alias(c + suffix))
-        out = out.join(side, key[c] == F.col(f"__v{i}"), "left").drop(f"__v{i}")
+    for i, c in enumerate(c for c in columns if c in df.columns):
+        key = normalized_text(col(c).cast("string")) if normalize else col(c).cast("string")
+        side = (dictionary.where(F.col("column_name") == c).groupBy(F.col("value").alias(f"__value_{i}"))
+                .agg(F.min("index").cast("int").alias(c + suffix)))
+        out = out.join(side, key == F.col(f"__value_{i}"), "left").drop(f"__value_{i}")
     return out

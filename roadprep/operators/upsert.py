@@ -13,6 +13,7 @@ from roadprep.functions import col
 from roadprep.preset import ACCIDENTS
 
 UPDATED_AT = "updated_at"
+UPDATED_SEQ = "updated_seq"
 
 
 def latest_per_key(df: DataFrame, key: str = ACCIDENTS.key,
@@ -28,20 +29,27 @@ def latest_per_key(df: DataFrame, key: str = ACCIDENTS.key,
     return best.select(*[col(key) if n == key else F.col("__v")[n].alias(n) for n in df.columns])
 
 
-def merge_latest(table: DataFrame, latest: DataFrame, key: str = ACCIDENTS.key,
-                 updated_from: str = "received_at") -> DataFrame:
+def merge_latest(table: DataFrame, latest: DataFrame, key: str = ACCIDENTS.key) -> DataFrame:
     """Replace every row of ``table`` whose key has a newer version in ``latest``.
 
-    ``latest`` holds one row per key. Rows of ``table`` whose key is absent from
-    it stay unchanged, repeats included, with ``updated_at`` NULL (or as they
-    were when the table already carries one); NULL keys never match. The
-    result has the columns of ``table`` plus ``updated_at``.
+    ``latest`` holds messages with ``received_at`` and ``feed_seq``. A row that came
+    from an earlier merge carries both as ``updated_at`` and ``updated_seq`` and
+    stays if it is the newer one, so merging late or again never brings back an
+    old version. Rows whose key is absent from ``latest`` stay unchanged, repeats
+    included; NULL keys never match. The result has the columns of ``table``
+    plus these two, NULL for rows never updated.
     """
-    columns = [n for n in table.columns if n != UPDATED_AT]
-    keys = latest.select(col(key).alias("__key")).where(F.col("__key").isNotNull())
-    kept = table.join(keys, col(key) == F.col("__key"), "left_anti")
-    if UPDATED_AT not in table.columns:
-        kept = kept.withColumn(UPDATED_AT, F.lit(None).cast("timestamp"))
-    kept = kept.select(*[col(n) for n in columns], col(UPDATED_AT))
-    fresh = latest.select(*[col(n) for n in columns], col(updated_from).alias(UPDATED_AT))
-    return kept.unionByName(fresh)
+    columns = [n for n in table.columns if n not in (UPDATED_AT, UPDATED_SEQ)]
+    for name, kind in ((UPDATED_AT, "timestamp"), (UPDATED_SEQ, "long")):
+        if name not in table.columns:
+            table = table.withColumn(name, F.lit(None).cast(kind))
+    table = table.select(*[col(n) for n in columns], UPDATED_AT, UPDATED_SEQ)
+    fresh = latest.select(*[col(n) for n in columns], F.col("received_at").alias(UPDATED_AT),
+                          F.col("feed_seq").alias(UPDATED_SEQ)).where(col(key).isNotNull())
+    merged = table.where(F.col(UPDATED_AT).isNotNull()).unionByName(fresh)
+    newest = latest_per_key(merged, key, (UPDATED_AT, UPDATED_SEQ))
+    original = table.where(F.col(UPDATED_AT).isNull())
+    keys = newest.select(col(key).alias("__key"))
+    # NULL keys go round the join, which would gather them all in one task.
+    kept = original.where(col(key).isNotNull()).join(keys, col(key) == F.col("__key"), "left_anti")
+    return kept.unionByName(original.where(col(key).isNull())).unionByName(newest)

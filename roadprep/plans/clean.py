@@ -45,7 +45,7 @@ from roadprep.operators.outliers import (
 )
 from roadprep.operators.profile import null_count_expr, null_counts
 from roadprep.preset import ACCIDENTS, AccidentPreset
-from roadprep.session import replace_output, stage
+from roadprep.session import Workspace, replace_output
 
 REASON = "reason"
 MISSING_LABEL = "missing_label"
@@ -55,11 +55,13 @@ class CleanResult:
     """The clean table with its learned fences; reports are built on first use.
 
     ``clean`` is staged as a table, so every later stage (balancing, features,
-    reports) scans it instead of re-deriving each cleaned value.
+    reports) scans it instead of re-deriving each cleaned value. Closing the
+    workspace removes the staged tables once nothing reads them any more.
     """
 
     def __init__(self, raw: DataFrame, clean: DataFrame, fences: DataFrame,
-                 deduplicated: DataFrame, preset: AccidentPreset) -> None:
+                 deduplicated: DataFrame, preset: AccidentPreset, workspace: Workspace) -> None:
+        self.workspace = workspace
         self.raw = raw
         self.clean = clean
         self.fences = fences
@@ -139,13 +141,18 @@ def _fold_audit(before: DataFrame, after: DataFrame, extra: list[str]) -> DataFr
     """Stack the raw-side and clean-side one-row aggregates and fold them into
     one row, without a join."""
     both = before.unionByName(after, allowMissingColumns=True)
+    if "rows_duplicate" in after.columns:
+        extra = [*extra, "rows_duplicate"]
     names = ["rows_before", "rows_no_label", "rows_invalid", "nulls_before", "nulls_filled",
              "rows_after", "nulls_after", *extra]
     one = both.agg(*[F.max(col(n)).alias(n) for n in names])
+    if "rows_duplicate" in extra:
+        duplicates, extra = F.col("rows_duplicate"), extra[:-1]
+    else:
+        duplicates = F.col("rows_before") - F.col("rows_no_label") - F.col("rows_invalid") - F.col("rows_after")
     return one.select(
         "rows_before", "rows_no_label", "rows_invalid",
-        (F.col("rows_before") - F.col("rows_no_label") - F.col("rows_invalid")
-         - F.col("rows_after")).alias("rows_duplicate"),
+        duplicates.alias("rows_duplicate"),
         "rows_after",
         (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"),
         "nulls_before", "nulls_filled", "nulls_after",
@@ -222,13 +229,14 @@ def fit_fences(deduplicated: DataFrame, preset: AccidentPreset = ACCIDENTS,
 
 def clean_accidents(raw: DataFrame, preset: AccidentPreset = ACCIDENTS,
                     exact_quartiles: bool = False, fences: DataFrame | None = None,
-                    clean_path: str | None = None) -> CleanResult:
+                    clean_path: str | None = None, workspace: Workspace | None = None) -> CleanResult:
     """Raw accident rows to the clean table, with fences and reports.
 
     ``fences`` may be given to apply stored fences instead of learning them.
-    The clean table is written to ``clean_path`` when given, else staged under
-    the checkpoint folder.
+    The clean table is written to ``clean_path`` when given, else staged in
+    ``workspace``, as the deduplicated rows are.
     """
+    workspace = workspace or Workspace(raw.sparkSession)
     strings = string_columns(raw)
     rows = deduplicated_rows(raw, preset)
     if fences is None and not exact_quartiles:
@@ -236,28 +244,60 @@ def clean_accidents(raw: DataFrame, preset: AccidentPreset = ACCIDENTS,
         # so learning the fences costs no pass of its own.
         present = tuple(n for n in preset.capped_columns if n in rows.columns)
         seen = Observation("quartiles")
-        deduplicated = stage(rows.observe(seen, *quartile_aggregates(rows, present, preset.quantile_error),
-                                          F.count(F.lit(1)).alias("n")), "deduplicated")
+        deduplicated = workspace.stage(rows.observe(seen, *quartile_aggregates(rows, present, preset.quantile_error),
+                                                    F.count(F.lit(1)).alias("n")), "deduplicated")
         fence_table = raw.sparkSession.createDataFrame(
             fence_rows(present, seen.get, preset.fence_width), FENCE_SCHEMA)
     else:
-        deduplicated = stage(rows, "deduplicated")
+        deduplicated = workspace.stage(rows, "deduplicated")
         fence_table = fences if fences is not None else fit_fences(deduplicated, preset, exact_quartiles)
     capped = cap_outliers(deduplicated, fences_as_dict(fence_table))
     standardized = standardize(capped, strings, preset)
     if clean_path is None:
-        clean = stage(standardized, "clean")
+        clean = workspace.stage(standardized, "clean")
     else:
         replace_output(standardized.write, standardized, clean_path)
         clean = raw.sparkSession.read.parquet(clean_path)
-    return CleanResult(raw, clean, fence_table, deduplicated, preset)
+    return CleanResult(raw, clean, fence_table, deduplicated, preset, workspace)
 
 
-def clean_uncapped(raw: DataFrame, preset: AccidentPreset = ACCIDENTS) -> DataFrame:
-    """Cleaning up to lowercasing, without capping or later steps.
+def clean_uncapped(raw: DataFrame, columns: tuple[str, ...], preset: AccidentPreset = ACCIDENTS) -> DataFrame:
+    """``columns`` of the clean rows before capping: what the road and weather question is asked of.
 
-    Label, fill, trim, validity and key dedup, then lowercasing of the text
-    columns: the rows the road and weather question is asked of.
+    Only the key and these columns are scanned beyond the validity rules and
+    shuffled to find one row per key.
     """
-    strings = string_columns(raw)
-    return lowercase_strings(deduplicated_rows(raw, preset), strings)
+    valid = valid_rows(raw, preset).select(col(preset.key), *[col(name) for name in columns])
+    return lowercase_strings(dedup_by_key(valid, preset.key).select(*[col(name) for name in columns]))
+
+
+def null_masks(raw: DataFrame, preset: AccidentPreset = ACCIDENTS) -> tuple[DataFrame, list[str]]:
+    """For each key of the clean table the rows it had and which clean columns are NULL; and those columns.
+
+    Bit i of ``nulls`` stands for column i. Of several rows the smallest mask is taken, as
+    which row survives is free. Capping changes no value to or from NULL, so the table itself
+    is never built.
+    """
+    valid = valid_rows(raw, preset)
+    keyed = valid.select("*", col(preset.key).alias("__key"))
+    clean = standardize(keyed, string_columns(raw), preset)
+    columns = [name for name in clean.columns if name != "__key"]
+    bits = [F.when(col(name).isNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
+            for i, name in enumerate(columns)]
+    masked = clean.select(F.col("__key").alias("key"), reduce(lambda a, b: a.bitwiseOR(b), bits).alias("nulls"))
+    return masked.groupBy("key").agg(F.count(F.lit(1)).alias("rows"), F.min("nulls").alias("nulls")), columns
+
+
+def null_counts_after_clean(raw: DataFrame, preset: AccidentPreset = ACCIDENTS) -> DataFrame:
+    """NULL count of every column of the clean table, in one row."""
+    masks, columns = null_masks(raw, preset)
+    return masks.agg(*[F.count_if(F.getbit("nulls", F.lit(i)) == 1).alias(name) for i, name in enumerate(columns)])
+
+
+def cleaning_audit_only(raw: DataFrame, preset: AccidentPreset = ACCIDENTS) -> DataFrame:
+    """The cleaning audit without building the clean table."""
+    masks, _ = null_masks(raw, preset)
+    after = masks.agg(F.count(F.lit(1)).alias("rows_after"),
+                      F.coalesce(F.sum(F.bit_count("nulls")), F.lit(0)).cast("long").alias("nulls_after"),
+                      F.coalesce(F.sum(F.col("rows") - 1), F.lit(0)).alias("rows_duplicate"))
+    return _fold_audit(_raw_audit(raw, preset), after, []).select(*AUDIT_COLUMNS)

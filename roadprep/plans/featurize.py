@@ -30,6 +30,7 @@ from roadprep.operators.features import (
 )
 from roadprep.operators.profile import derived_null_check
 from roadprep.preset import ACCIDENTS, HOUR_OF_DAY, AccidentPreset
+from roadprep.session import Workspace
 
 
 @dataclass
@@ -51,11 +52,15 @@ def numeric_and_hour(df: DataFrame, preset: AccidentPreset = ACCIDENTS) -> DataF
 
 
 def featurize_accidents(df: DataFrame, dictionary: DataFrame | None = None,
-                        preset: AccidentPreset = ACCIDENTS) -> FeatureResult:
-    """Derive every model feature of clean, reduced accident rows."""
+                        preset: AccidentPreset = ACCIDENTS, workspace: Workspace | None = None) -> FeatureResult:
+    """Derive every model feature of clean, reduced accident rows.
+
+    A dictionary learned here is staged in ``workspace``.
+    """
     base = coerce_numeric(numeric_and_hour(df, preset), preset)
-    learned = dictionary if dictionary is not None else category_dictionary(
-        base, preset.category_columns)
+    workspace = workspace or Workspace(df.sparkSession)
+    learned = dictionary if dictionary is not None else workspace.stage(
+        category_dictionary(base, preset.category_columns), "dictionary")
     out = index_encode(base, learned, preset.category_columns)
     out = day_of_week(out, preset)
     out = is_weekend(out, preset)

@@ -10,15 +10,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadprep.session import replace_output
-from roadprep.sources.csv import ingest_csv
-from roadprep.sources.tables import ACCIDENT_SCHEMA
+from roadprep.functions import col
+from roadprep.session import Workspace, replace_output
+from roadprep.sources.csv import header_names, ingest_csv, read_records
+from roadprep.sources.tables import ACCIDENT_SCHEMA, export_schema
 
 
-def ingest_accident_files(spark: SparkSession, folder: str, output: str,
-                          source_column: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Write ``output/typed`` and ``output/quarantine`` and return both tables."""
-    typed, rejected = ingest_csv(spark, folder, ACCIDENT_SCHEMA, source_column)
-    replace_output(typed.write, typed, f"{output}/typed")
-    replace_output(rejected.write, rejected, f"{output}/quarantine")
+def ingest_accident_files(spark: SparkSession, folder: str, output: str, source_column: str | None = None,
+                          own_names: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Write ``output/typed`` and ``output/quarantine`` and return both tables.
+
+    With ``own_names`` the typed table has the names of the files' own header, which must
+    be those of the original export.
+    """
+    records = read_records(spark, folder, source_column)
+    schema = export_schema(header_names(records)) if own_names else ACCIDENT_SCHEMA
+    with Workspace(spark) as workspace:
+        parsed = workspace.stage(ingest_csv(records, schema), "parsed")
+        typed = parsed.where("reason is null").select(*[col(name) for name in schema.names], "source_file")
+        rejected = parsed.where("reason is not null").select("source_file", "record", "reason")
+        replace_output(typed.write, typed, f"{output}/typed")
+        replace_output(rejected.write, rejected, f"{output}/quarantine")
     return spark.read.parquet(f"{output}/typed"), spark.read.parquet(f"{output}/quarantine")

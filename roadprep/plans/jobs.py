@@ -17,23 +17,25 @@ from roadprep.operators import clean as cl
 from roadprep.operators import encode, features, outliers, profile, sample, summarize, upsert
 from roadprep.operators.features import date_source, day_part, high_risk, hour_source
 from roadprep.plans.clean import clean_accidents as run_cleaning
-from roadprep.plans.clean import clean_uncapped
+from roadprep.plans.clean import clean_uncapped, cleaning_audit_only
+from roadprep.plans.clean import null_counts_after_clean as count_nulls_after_clean
 from roadprep.plans.featurize import featurize_accidents as run_features
+from roadprep.plans.ingest import ingest_accident_files
 from roadprep.plans.prepare import balanced_clean_rows, prepare_training_table as run_job
 from roadprep.plans.reduce import reduce_accidents as run_reduction
 from roadprep.plans.reports import save_reports
-from roadprep.preset import ACCIDENTS, IS_WEEKEND, TIME_PERIOD
-from roadprep.session import replace_output, scratch_path
-from roadprep.streaming.feed import arrival_day
+from roadprep.preset import ACCIDENTS, EXPORTED_ACCIDENTS, IS_WEEKEND, TIME_PERIOD, AccidentPreset
+from roadprep.session import Workspace, replace_output, scratch_path, stage
+from roadprep.streaming.feed import arrival_day, table_exists
 from roadprep.sources import csv as csv_io
 from roadprep.sources.tables import CSV_FILES, FEED, RECORDS, read_table
 
 P = ACCIDENTS
 
 
-def records(spark: SparkSession, tables: str, spread: bool = False) -> DataFrame:
-    """The raw accident table; ``spread`` for jobs with heavy work per row."""
-    return read_table(spark, tables, RECORDS, spread)
+def records(spark: SparkSession, tables: str) -> DataFrame:
+    """The raw accident table."""
+    return read_table(spark, tables, RECORDS)
 
 
 def feed(spark: SparkSession, tables: str) -> DataFrame:
@@ -206,7 +208,7 @@ def category_dictionary(spark: SparkSession, tables: str) -> DataFrame:
 def index_encode(spark: SparkSession, tables: str) -> DataFrame:
     """Raw rows with the condition columns encoded by their own dictionary."""
     df = records(spark, tables)
-    return encode.index_encode(df, encode.category_dictionary(df))
+    return encode.index_encode(df, stage(encode.category_dictionary(df), "category_dictionary"))
 
 
 # Reports over raw rows.
@@ -318,31 +320,33 @@ def monthly_accident_counts(spark: SparkSession, tables: str) -> DataFrame:
 def clean_accidents(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The clean accident table, written with its audit and NULL profiles."""
     target = output or scratch_path(spark, "cleaned")
-    cleaned = run_cleaning(records(spark, tables, spread=True), clean_path=f"{target}/clean")
-    save_reports(cleaned.reports(), f"{target}/reports")
-    return cleaned.clean
+    with Workspace(spark) as workspace:
+        cleaned = run_cleaning(records(spark, tables), clean_path=f"{target}/clean", workspace=workspace)
+        save_reports(cleaned.reports(), f"{target}/reports")
+    return spark.read.parquet(f"{target}/clean")
 
 
 def cleaning_audit(spark: SparkSession, tables: str) -> DataFrame:
-    return run_cleaning(records(spark, tables, spread=True)).audit
+    """Every row and NULL that cleaning removes or fills, in one row."""
+    return cleaning_audit_only(records(spark, tables))
 
 
 def null_counts_after_clean(spark: SparkSession, tables: str) -> DataFrame:
-    return run_cleaning(records(spark, tables, spread=True)).nulls_after
+    return count_nulls_after_clean(records(spark, tables))
 
 
 def invalid_row_quarantine(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Rows cleaning rejects, with reasons; written beside the clean table."""
-    raw = records(spark, tables, spread=True)
     target = output or scratch_path(spark, "cleaned")
-    cleaned = run_cleaning(raw, clean_path=f"{target}/clean")
-    replace_output(cleaned.quarantine.write, cleaned.quarantine, f"{target}/quarantine")
+    with Workspace(spark) as workspace:
+        cleaned = run_cleaning(records(spark, tables), clean_path=f"{target}/clean", workspace=workspace)
+        replace_output(cleaned.quarantine.write, cleaned.quarantine, f"{target}/quarantine")
     return spark.read.parquet(f"{target}/quarantine")
 
 
 def entry_top_road_weather(spark: SparkSession, tables: str) -> DataFrame:
     """The ten road type and weather combinations with the most clean accidents."""
-    rows = clean_uncapped(records(spark, tables, spread=True))
+    rows = clean_uncapped(records(spark, tables), (P.road_type, P.weather, P.casualties, P.speed_limit))
     return summarize.top_groups(summarize.group_summary(rows, normalize_keys=False))
 
 
@@ -355,28 +359,53 @@ def reduce_accidents(spark: SparkSession, tables: str, output: str | None = None
 
 def featurize_accidents(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Every model feature of every clean accident, without balancing."""
-    reduced = run_reduction(run_cleaning(records(spark, tables, spread=True)).clean)
-    featured = run_features(reduced.rows)
-    save_reports(featured.reports(), output or scratch_path(spark, "feature_reports"))
-    return featured.table
+    target = output or scratch_path(spark, "features")
+    with Workspace(spark) as workspace:
+        reduced = run_reduction(run_cleaning(records(spark, tables), workspace=workspace).clean)
+        featured = run_features(reduced.rows, workspace=workspace)
+        save_reports(featured.reports() | {"table": featured.table}, target)
+    return spark.read.parquet(f"{target}/table")
 
 
-def balanced_group_summary(spark: SparkSession, tables: str) -> DataFrame:
+def balanced_group_summary(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The road and weather summary of the balanced training rows."""
-    _, balanced = balanced_clean_rows(records(spark, tables, spread=True))
-    return summarize.group_summary(balanced, normalize_keys=False)
+    target = output or scratch_path(spark, "balanced_group_summary")
+    with Workspace(spark) as workspace:
+        _, balanced = balanced_clean_rows(records(spark, tables), workspace=workspace)
+        save_reports({"summary": summarize.group_summary(balanced, normalize_keys=False)}, target)
+    return spark.read.parquet(f"{target}/summary")
+
+
+def write_training_table(raw: DataFrame, target: str, preset: AccidentPreset = P,
+                         with_features: bool = True) -> DataFrame:
+    """The whole job: the training table under ``target`` as CSV parts and, typed, as Parquet, with its reports."""
+    with Workspace(raw.sparkSession) as workspace:
+        result = run_job(raw, f"{target}/csv", preset, with_features,
+                         report_path=f"{target}/reports", workspace=workspace)
+        replace_output(result.table.write, result.table, f"{target}/table")
+    return raw.sparkSession.read.parquet(f"{target}/table")
 
 
 def prepare_training_table(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The whole job; the training table is also written as CSV parts."""
-    target = output or scratch_path(spark, "training_table")
-    return run_job(records(spark, tables, spread=True), f"{target}/csv", report_path=f"{target}/reports").table
+    """The training table of all accident records, also written as CSV parts."""
+    return write_training_table(records(spark, tables), output or scratch_path(spark, "training_table"))
 
 
 def training_table_without_features(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The training table without the later features, also written as CSV parts."""
-    target = output or scratch_path(spark, "training_table_plain")
-    return run_job(records(spark, tables, spread=True), f"{target}/csv", with_features=False).table
+    return write_training_table(records(spark, tables), output or scratch_path(spark, "training_table_plain"),
+                                with_features=False)
+
+
+def training_table_from_csv(spark: SparkSession, folder: str, output: str | None = None,
+                            source_column: str | None = None) -> DataFrame:
+    """From exported CSV files under their original header to the training table.
+
+    Malformed records go to ``quarantine`` beside it, with file name, record text and reason.
+    """
+    target = output or scratch_path(spark, "training_table_csv")
+    typed, _ = ingest_accident_files(spark, folder, f"{target}/ingested", source_column, own_names=True)
+    return write_training_table(typed.drop("source_file"), target, EXPORTED_ACCIDENTS)
 
 
 def write_accident_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -422,10 +451,53 @@ def feed_arrival_delay(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def merge_feed_into_accidents(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Upsert the feed into the accident table by key and store the result."""
-    latest = upsert.latest_per_key(feed(spark, tables))
-    merged = upsert.merge_latest(records(spark, tables), latest)
+    """Upsert the feed into the stored accident table by key.
+
+    The stored table is the one an earlier run left at ``output``; the first run
+    starts from the raw records.
+    """
     target = output or scratch_path(spark, "accidents_current")
-    replace_output(merged.write, merged, target)
-    return spark.read.parquet(target)
+    stored = spark.read.parquet(target) if table_exists(spark, target) else records(spark, tables)
+    with Workspace(spark) as workspace:
+        merged = workspace.stage(upsert.merge_latest(stored, upsert.latest_per_key(feed(spark, tables))), "merged")
+        replace_output(merged.write, merged, target)
+    return spark.read.parquet(target).drop(upsert.UPDATED_SEQ)
+
+
+# More questions about the records.
 
+def force_year_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Accidents and fatal share per police force and year, to see whether reporting changes."""
+    label = sample.label_of(records(spark, tables))
+    fatal, labelled = F.count_if(label == "fatal"), F.count(col(P.label))
+    return (records(spark, tables).groupBy(F.trim("police_force").alias("police_force"), col(P.year))
+            .agg(F.count("*").alias("n_rows"), labelled.alias("n_labelled"), fatal.alias("n_fatal"),
+                 F.try_divide(fatal.cast("double"), labelled.cast("double")).alias("fatal_share")))
+
+
+def severity_revisions(spark: SparkSession, tables: str) -> DataFrame:
+    """How often the newest message of an accident changes its severity."""
+    new = upsert.latest_per_key(feed(spark, tables).select(P.key, "received_at", "feed_seq", P.label))
+    new = new.select(P.key, normalized_text(col(P.label)).alias("new_label"))
+    old = records(spark, tables).select(P.key, normalized_text(col(P.label)).alias("old_label")).distinct()
+    return old.join(new, P.key).groupBy("old_label", "new_label").agg(F.count("*").alias("n_accidents"))
+
+
+def severity_information(spark: SparkSession, tables: str) -> DataFrame:
+    """Mutual information of every column with severity in bits, beyond what chance gives."""
+    df = records(spark, tables)
+    return summarize.label_information(df.where(col(P.label).isNotNull()), P.label)
+
+
+def accident_hotspots(spark: SparkSession, tables: str) -> DataFrame:
+    """Accidents per square kilometre by severity, with those in the squares around."""
+    df = records(spark, tables)
+    cell = [F.floor(F.col(f"location_{side}_osgr") / 1000).alias(name)
+            for side, name in (("easting", "cell_east"), ("northing", "cell_north"))]
+    label = sample.label_of(df)
+    worst = F.max(F.when(label == "fatal", 2).when(label == "serious", 1).otherwise(0))
+    located = df.dropna(subset=[P.key, "location_easting_osgr", "location_northing_osgr"])
+    cells = (located.groupBy(*cell, col(P.key)).agg(worst.alias("worst")).groupBy("cell_east", "cell_north")
+             .agg(F.count("*").alias("n_accidents"), F.count_if(F.col("worst") == 2).alias("n_fatal"),
+                  F.count_if(F.col("worst") == 1).alias("n_serious")))
+    return summarize.with_neighbours(cells, "n_accidents", "n_around")

@@ -19,7 +19,7 @@ from roadprep.plans.featurize import FeatureResult, featurize_accidents, numeric
 from roadprep.plans.reduce import ReduceResult, reduce_accidents
 from roadprep.plans.reports import save_reports
 from roadprep.preset import ACCIDENTS, AccidentPreset
-from roadprep.session import stage
+from roadprep.session import Workspace
 from roadprep.sources.csv import write_lossy_csv
 
 
@@ -44,29 +44,31 @@ class TrainingResult:
         return out
 
 
-def balanced_clean_rows(raw: DataFrame, preset: AccidentPreset = ACCIDENTS,
-                        seed: int | None = None) -> tuple[CleanResult, DataFrame]:
+def balanced_clean_rows(raw: DataFrame, preset: AccidentPreset = ACCIDENTS, seed: int | None = None,
+                        workspace: Workspace | None = None) -> tuple[CleanResult, DataFrame]:
     """Clean the raw rows, then undersample the classes; the draw is staged."""
-    cleaned = clean_accidents(raw, preset)
+    cleaned = clean_accidents(raw, preset, workspace=workspace)
     balanced = balance_classes(cleaned.clean, preset.classes, preset.label,
                                preset.seed if seed is None else seed)
-    return cleaned, stage(balanced, "balanced")
+    return cleaned, cleaned.workspace.stage(balanced, "balanced")
 
 
 def prepare_training_table(raw: DataFrame, output_path: str | None = None,
                            preset: AccidentPreset = ACCIDENTS, with_features: bool = True,
-                           seed: int | None = None, report_path: str | None = None) -> TrainingResult:
+                           seed: int | None = None, report_path: str | None = None,
+                           workspace: Workspace | None = None) -> TrainingResult:
     """Run the whole job; write the table as headed CSV parts when a path is given.
 
     With ``with_features`` off the table is the plain training table: the
     balanced, reduced rows with numeric coordinates and the hour only.
     The output folder is replaced whole on every run. The reports are written
-    under ``report_path`` when given.
+    under ``report_path`` when given. The result reads tables staged in
+    ``workspace``.
     """
-    cleaned, balanced = balanced_clean_rows(raw, preset, seed)
+    cleaned, balanced = balanced_clean_rows(raw, preset, seed, workspace)
     reduced = reduce_accidents(balanced, preset)
     if with_features:
-        features = featurize_accidents(reduced.rows, None, preset)
+        features = featurize_accidents(reduced.rows, None, preset, cleaned.workspace)
         table = features.table
     else:
         features = None

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame
 from roadprep.operators.encode import category_dictionary
 from roadprep.plans.clean import clean_accidents
 from roadprep.preset import ACCIDENTS, AccidentPreset
+from roadprep.session import Workspace
 from roadprep.streaming.feed import save_state
 
 
 def learn_state(records: DataFrame, folder: str, preset: AccidentPreset = ACCIDENTS) -> None:
     """Fit fences and dictionary on the accident table and store them in ``folder``."""
-    cleaned = clean_accidents(records, preset)
-    save_state(cleaned.fences, category_dictionary(cleaned.clean, preset.category_columns), folder)
+    with Workspace(records.sparkSession) as workspace:
+        cleaned = clean_accidents(records, preset, workspace=workspace)
+        save_state(cleaned.fences, category_dictionary(cleaned.clean, preset.category_columns), folder)

@@ -84,6 +84,15 @@ class AccidentPreset:
 
 ACCIDENTS = AccidentPreset()
 
+# The same export under its original header.
+EXPORTED_ACCIDENTS = AccidentPreset(
+    key="Accident_Index", label="Accident_Severity", date="Date", time="Time", year="Year", weekday="Day_of_Week",
+    latitude="Latitude", longitude="Longitude", speed_limit="Speed_limit", vehicles="Number_of_Vehicles",
+    casualties="Number_of_Casualties", road_type="Road_Type", weather="Weather_Conditions",
+    surface="Road_Surface_Conditions", light="Light_Conditions", area="Urban_or_Rural_Area",
+    dropped_columns=("Location_Easting_OSGR", "Location_Northing_OSGR", "Police_Force", "Local_Authority_(District)",
+                     "Local_Authority_(Highway)", "LSOA_of_Accident_Location", "Date", "Time"))
+
 # Names of the derived columns, shared by every step that adds them.
 DATE_STD = "Date_std"
 TIME_STD = "Time_std"

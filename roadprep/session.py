@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -38,17 +38,46 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/roadprep/{name}-{uuid.uuid4().hex[:12]}"
 
 
+class Workspace:
+    """The staged tables of one job, in a folder of their own that ``close`` removes.
+
+    Staging cuts the lineage: later steps that read a result several times (a
+    learned statistic and its application, say) scan the table instead of
+    recomputing shuffles upstream. What a job returns must not read its
+    workspace once that is closed.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.folder = scratch_path(spark, "workspace")
+        self.tables = 0
+
+    def stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as Parquet into the workspace and read it back."""
+        self.tables += 1
+        path = f"{self.folder}/{self.tables}-{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def close(self) -> None:
+        fs, folder = _filesystem(self.spark, self.folder)
+        fs.delete(folder, True)
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.close()
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and read it back.
 
-    This cuts the lineage: later steps that read the result several times (a
-    learned statistic and its application, say) scan the staged table instead
-    of recomputing shuffles upstream.
+    For a result that outlives its job; the table stays until the checkpoint folder is cleared.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
+    path = scratch_path(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -69,21 +98,35 @@ def _filesystem(spark: SparkSession, path: str):
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
 
 
-def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Allow replacing ``path`` only when it is absent or a finished Spark output.
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, target = _filesystem(spark, path)
+    return fs.exists(target)
+
+
+def _marker(spark: SparkSession, path: str):
+    """The empty file beside an output folder that says a job of this library writes there."""
+    fs, target = _filesystem(spark, path.rstrip("/"))
+    return fs, target, spark._jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}.roadprep")
 
-    Jobs replace their own earlier output whole on a rerun; a folder without
-    Spark's ``_SUCCESS`` marker is something else and is never deleted.
+
+def claim_output(spark: SparkSession, path: str) -> None:
+    """Mark ``path`` as an output of this library, before anything is written there.
+
+    The mark outlasts a stopped write, so a rerun replaces what that left behind,
+    whether or not the cluster writes ``_SUCCESS`` files. A folder that exists
+    with neither is something else and is never replaced.
     """
-    fs, target = _filesystem(spark, path)
-    if not fs.exists(target):
+    fs, target, marker = _marker(spark, path)
+    if fs.exists(marker):
         return
-    marker = spark._jvm.org.apache.hadoop.fs.Path(target, "_SUCCESS")
-    if not fs.exists(marker):
-        raise ValueError(f"refusing to replace {path}: it is not an earlier output of a Spark job")
+    finished = spark._jvm.org.apache.hadoop.fs.Path(target, "_SUCCESS")
+    if fs.exists(target) and not fs.exists(finished):
+        raise ValueError(f"refusing to replace {path}: it is not an earlier output of this library")
+    fs.mkdirs(target.getParent())
+    fs.create(marker, True).close()
 
 
-def replace_output(writer, df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write ``df`` with ``writer`` (a configured DataFrameWriter) over ``path``."""
-    check_replaceable(df.sparkSession, path)
+def replace_output(writer: DataFrameWriter, df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write ``df`` with ``writer`` (its configured DataFrameWriter) over ``path``, whole."""
+    claim_output(df.sparkSession, path)
     writer.mode("overwrite").format(fmt).save(path)

@@ -1,7 +1,7 @@
 """CSV in and out.
 
-Reading uses Spark's CSV source in multi-line mode, so a quoted field may hold
-a line break; files are parsed in parallel, one task per file. Writing
+Reading follows the quotes, so a quoted field may hold commas and line breaks, and
+files may mix line ends; files are parsed in parallel, one task per file. Writing
 produces a folder of part files, each with a header, in the job's lossy text
 format: nothing is quoted, NULL is empty, commas become ``;`` and line breaks
 become spaces.
@@ -9,26 +9,18 @@ become spaces.
 
 from __future__ import annotations
 
+import csv
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadprep.functions import col
-from roadprep.session import replace_output, stage
-
-CORRUPT = "_corrupt_record"
-
-# Options shared by every read: header line, RFC 4180 quoting with doubled
-# quotes, quoted line breaks, empty fields as NULL, values untrimmed.
-READ_OPTIONS = {
-    "header": "true",
-    "multiLine": "true",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+from roadprep.functions.values import DECIMAL_PATTERN, is_integral
+from roadprep.session import replace_output
 
 # Options of the lossy sink: quoting off, NULL and empty text both empty,
 # white space kept, timestamps with one fractional digit.
@@ -46,48 +38,100 @@ LOSSY_WRITE_OPTIONS = {
 }
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files with a header, inferring each column's type from its values."""
-    return spark.read.options(**READ_OPTIONS).option("inferSchema", "true").csv(path)
+# A control character that stands for the record ends and field ends found outside quotes.
+_MARK = "\u0001"
+
+
+def _outside_quotes(text: Column, change: Callable[[Column], Column]) -> Column:
+    """``text`` with ``change`` applied to what no double quotes enclose.
+
+    Cut at its quotes, text alternates between outside and inside; a doubled quote
+    leaves an empty part outside and changes nothing.
+    """
+    parts = F.transform(F.split(text, '"', -1), lambda part, i: F.when(i % 2 == 0, change(part)).otherwise(part))
+    return F.array_join(parts, '"')
 
 
-def _field_count(record: Column) -> Column:
-    """Fields of a raw record, commas inside quoted fields not counted."""
-    unquoted = F.regexp_replace(record, r'"([^"]|"")*"', "")
-    unquoted = F.regexp_replace(unquoted, r"\r$", "")
-    return F.size(F.split(unquoted, ",", -1))
+def read_records(spark: SparkSession, path: str, source_column: str | None = None) -> DataFrame:
+    """source_file, header and record of every data record of a folder of CSV files.
+
+    A line feed outside quotes ends a record, and a carriage return before it is
+    dropped, also where a file mixes both line ends. Empty lines are skipped.
+    ``source_file`` is the given partition column when the files sit in
+    ``name=value`` folders, else the file's own name. Each file is read by one task.
+    """
+    files = spark.read.text(path, wholetext=True)
+    source = col(source_column) if source_column in files.columns else F.col("_metadata.file_name")
+    text = _outside_quotes(F.regexp_replace("value", r"\r$", ""),
+                           lambda part: F.translate(F.replace(part, F.lit("\r\n"), F.lit("\n")), "\n", _MARK))
+    return (files.select(source.alias("source_file"), F.split(text, _MARK, -1).alias("records"))
+            .select("source_file", F.col("records")[0].alias("header"),
+                    F.explode(F.slice("records", 2, F.greatest(F.size("records") - 1, F.lit(0)))).alias("record"))
+            .where("record <> ''"))
+
+
+def split_fields(record: Column) -> Column:
+    """The fields of a record, without the quotes around them; an empty field is NULL."""
+    fields = F.split(_outside_quotes(record, lambda part: F.translate(part, ",", _MARK)), _MARK, -1)
+    return F.transform(fields, lambda field: F.nullif(_unquoted(field), F.lit("")))
 
 
-def ingest_csv(spark: SparkSession, path: str, schema: T.StructType,
-               source_column: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Read CSV files with a declared schema into (typed rows, quarantine).
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.rlike('(?s)^".*"$'), inner).otherwise(field)
+
+
+def typed_field(text: Column, dtype: T.DataType) -> Column:
+    """A field as its declared type: whole numbers, decimal numbers or 'NaN', or text; NULL if it is none."""
+    if isinstance(dtype, T.StringType):
+        return text
+    pattern = r"^[+-]?[0-9]+$" if is_integral(dtype) else DECIMAL_PATTERN.replace(r"\s*", "")
+    fits = text.rlike(pattern)
+    return F.when(fits if is_integral(dtype) else fits | (text == "NaN"), text.try_cast(dtype))
 
-    A record whose field count differs from the schema, or whose typed field
-    does not parse, goes to the quarantine with its file name, record text and
-    reason instead of the typed table. ``source_file`` names each row's file:
-    the given partition column when the files sit in ``name=value`` folders,
-    else the file's own name.
+
+def header_names(records: DataFrame) -> list[str]:
+    """The column names of the files, which must all be the same."""
+    headers = [row[0] for row in records.select("header").distinct().limit(2).collect()]
+    if len(headers) > 1:
+        raise ValueError(f"the files have different headers: {headers}")
+    return next(csv.reader(headers), [])
+
+
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files with a header, giving each column the narrowest type that all its values fit.
+
+    The types tried are int, bigint and double. Records with missing fields end in NULLs;
+    extra fields are left out.
+    """
+    records = read_records(spark, path)
+    names = header_names(records)
+    fields = records.select(split_fields(F.col("record")).alias("fields"))
+    columns = [F.get("fields", F.lit(i)) for i in range(len(names))]
+    tried = [T.IntegerType(), T.LongType(), T.DoubleType()]
+    fits = [F.array(*(F.coalesce(F.every(column.isNull() | typed_field(column, kind).isNotNull()), F.lit(False))
+                      for kind in tried)).alias(f"fits_{i}") for i, column in enumerate(columns)]
+    found = fields.agg(*fits).first() if names else []
+    return fields.select(*[
+        typed_field(column, next((kind for kind, fit in zip(tried, fit_all) if fit), T.StringType())).alias(name)
+        for column, name, fit_all in zip(columns, names, found)])
+
+
+def ingest_csv(records: DataFrame, schema: T.StructType) -> DataFrame:
+    """The records (see :func:`read_records`) with the declared columns, source_file, record and reason.
+
+    ``reason`` is NULL for a good record. It is field_count for one with another
+    number of fields than the schema, and bad_value for one with a field that is not
+    of its declared type.
     """
-    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
-    raw = (spark.read.options(**READ_OPTIONS).option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", CORRUPT)
-           .schema(with_corrupt).csv(path))
-    if source_column and source_column in raw.columns:
-        source = col(source_column)
-    else:
-        source = F.col("_metadata.file_name")
-    # The parse is staged once: both outputs read it, and Spark refuses
-    # queries of the raw file that use the corrupt-record column alone.
-    tagged = stage(raw.select(*[col(f.name) for f in with_corrupt.fields],
-                              source.alias("source_file")), "parsed_csv")
-    good = tagged.where(col(CORRUPT).isNull()).select(
-        *[col(f.name) for f in schema.fields], "source_file")
-    bad = tagged.where(col(CORRUPT).isNotNull()).select(
-        F.col("source_file"),
-        col(CORRUPT).alias("record"),
-        F.when(_field_count(col(CORRUPT)) != len(schema.fields), F.lit("field_count"))
-        .otherwise(F.lit("bad_value")).alias("reason"))
-    return good, bad
+    fields = records.select("source_file", "record", split_fields(F.col("record")).alias("fields"))
+    columns = [(F.get("fields", F.lit(i)), field) for i, field in enumerate(schema.fields)]
+    bad = [text.isNotNull() & typed_field(text, field.dataType).isNull() for text, field in columns
+           if not isinstance(field.dataType, T.StringType)]
+    reason = (F.when(F.size("fields") != len(columns), F.lit("field_count"))
+              .when(reduce(or_, bad, F.lit(False)), F.lit("bad_value")))
+    return fields.select(*[typed_field(text, field.dataType).alias(field.name) for text, field in columns],
+                         "source_file", "record", reason.alias("reason"))
 
 
 def lossy_text(c: Column, dtype: T.DataType) -> Column:

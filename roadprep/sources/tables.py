@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 RECORDS = "accident_records"
 FEED = "accident_feed"
 CSV_FILES = "accident_csv_files"
+EXPORT_FILES = "accident_export_files"
 
 # The 33 columns of an exported accident report, in export order.
 ACCIDENT_FIELDS: list[tuple[str, T.DataType]] = [
@@ -67,22 +68,27 @@ CSV_LINES_SCHEMA = T.StructType([
 ])
 
 
+# Columns of the original export whose names are more than another case of ours.
+EXPORT_NAMES = {"Date": "accident_date", "Time": "accident_time", "Year": "accident_year",
+                "Local_Authority_(District)": "local_authority_district",
+                "Local_Authority_(Highway)": "local_authority_highway"}
+
+
+def export_schema(header: list[str]) -> T.StructType:
+    """The types of an original export with this header, under its own names."""
+    types = dict(ACCIDENT_FIELDS)
+    own = [EXPORT_NAMES.get(name, name.lower()) for name in header]
+    if "accident_severity" not in own:
+        raise ValueError("the header lacks Accident_Severity, so no record has a label")
+    if unknown := [name for name, known in zip(header, own) if known not in types]:
+        raise ValueError(f"the header has unknown columns: {unknown}")
+    return T.StructType([T.StructField(name, types[known], True) for name, known in zip(header, own)])
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """Read one Parquet table of a tables folder by name.
-
-    With ``spread``, a table stored as fewer row groups than the session has
-    cores (so it scans in fewer tasks than cores) is spread round-robin, and
-    heavy row-level work after the scan runs on every core. A large table
-    already scans in many tasks and is read as it is.
-    """
-    df = spark.read.parquet(table_path(folder, name))
-    if not spread:
-        return df
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read one Parquet table of a tables folder by name."""
+    return spark.read.parquet(table_path(folder, name))

@@ -20,10 +20,10 @@ from roadprep.functions import col
 from roadprep.operators.encode import index_encode
 from roadprep.operators.outliers import capped, fences_as_dict
 from roadprep.operators.sample import label_of
-from roadprep.operators.upsert import UPDATED_AT, latest_per_key, merge_latest
+from roadprep.operators.upsert import UPDATED_AT, UPDATED_SEQ, latest_per_key, merge_latest
 from roadprep.plans.clean import standardize, valid_rows
 from roadprep.preset import ACCIDENTS, DATE_STD, TIME_STD, AccidentPreset
-from roadprep.session import replace_output
+from roadprep.session import path_exists, replace_output
 from roadprep.sources.tables import ACCIDENT_COLUMNS, FEED_SCHEMA
 
 FEED_KEYS = ("feed_seq", "received_at")
@@ -110,6 +110,8 @@ def run_class_counts(spark: SparkSession, landing: str, sink: str, checkpoint: s
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable Parquet table."""
+    if not path_exists(spark, path):
+        return False
     try:
         spark.read.parquet(path).schema
     except AnalysisException:
@@ -121,37 +123,37 @@ def init_store(spark: SparkSession, base: DataFrame, store: str) -> None:
     """Write the starting table of an upsert store once; an existing store is kept."""
     if table_exists(spark, f"{store}/base"):
         return
-    table = base.select(*[col(n) for n in base.columns if n != UPDATED_AT],
-                        (col(UPDATED_AT) if UPDATED_AT in base.columns
-                         else F.lit(None).cast("timestamp")).alias(UPDATED_AT))
-    replace_output(table.write, table, f"{store}/base")
+    replace_output(base.write, base, f"{store}/base")
 
 
 def read_store(spark: SparkSession, store: str, key: str = ACCIDENTS.key) -> DataFrame:
     """The current table of an upsert store: its base with every change applied.
 
     Changes are resolved newest-wins per key by (``received_at``, ``feed_seq``),
-    so the order in which batches were written does not matter, and an older
-    message arriving later never wins.
+    also against versions already in the base, so the order in which batches were
+    written does not matter, and an older message arriving later never wins.
     """
-    base = spark.read.parquet(f"{store}/base")
-    changes_path = f"{store}/changes"
-    if not table_exists(spark, changes_path):
-        return base
-    changes = spark.read.schema(FEED_SCHEMA).parquet(changes_path)
+    return _current(spark, store, key).drop(UPDATED_SEQ)
+
+
+def _current(spark: SparkSession, store: str, key: str) -> DataFrame:
+    base, path = spark.read.parquet(f"{store}/base"), f"{store}/changes"
+    changes = (spark.read.schema(FEED_SCHEMA).parquet(path) if table_exists(spark, path)
+               else spark.createDataFrame([], FEED_SCHEMA))
     return merge_latest(base, latest_per_key(changes, key), key)
 
 
 def compact_store(spark: SparkSession, store: str, target: str, key: str = ACCIDENTS.key) -> DataFrame:
     """Fold a store's change log into the base of a new store at ``target``.
 
-    The current table is written once as the new base; the old store is left
-    as it is, so readers of it are never disturbed. Later streams continue on
-    the new store with a fresh checkpoint. Returns the new store's table.
+    The current table is written once as the new base, with the version of each
+    updated row; the old store is left as it is, so readers of it are never
+    disturbed. Later streams continue on the new store with a fresh checkpoint.
+    Returns the new store's table.
     """
-    current = read_store(spark, store, key)
+    current = _current(spark, store, key)
     replace_output(current.write, current, f"{target}/base")
-    return spark.read.parquet(f"{target}/base")
+    return read_store(spark, target, key)
 
 
 def run_merge_feed(spark: SparkSession, base: DataFrame, landing: str, store: str, checkpoint: str,
