@@ -305,3 +305,45 @@ HOUR_HISTOGRAM_SQL = ("SELECT " + _f(HOUR, x="accident_time") + " AS Hour_of_Day
                       "FROM accident_records GROUP BY 1")
 
 PREVIEW_SQL = "SELECT * FROM accident_records ORDER BY accident_index NULLS LAST LIMIT 10"
+
+FORCE_YEAR_TREND_SQL = (
+    "SELECT trim(police_force, ' ') AS police_force, accident_year, count(*)::BIGINT AS n_rows, "
+    "count(accident_severity)::BIGINT AS n_labelled, count(*) FILTER (WHERE " + LABEL + " = 'fatal')::BIGINT AS n_fatal, "
+    "(count(*) FILTER (WHERE " + LABEL + " = 'fatal'))::DOUBLE / nullif(count(accident_severity), 0) AS fatal_share "
+    "FROM accident_records GROUP BY 1, 2")
+
+SEVERITY_REVISIONS_SQL = (
+    "WITH newest AS (SELECT accident_index, " + LABEL + " AS new_label FROM accident_feed "
+    "QUALIFY row_number() OVER (PARTITION BY accident_index ORDER BY received_at DESC, feed_seq DESC) = 1), "
+    "stored AS (SELECT DISTINCT accident_index, " + LABEL + " AS old_label FROM accident_records) "
+    "SELECT old_label, new_label, count(*)::BIGINT AS n_accidents FROM stored JOIN newest USING (accident_index) "
+    "GROUP BY 1, 2")
+
+ACCIDENT_HOTSPOTS_SQL = (
+    "WITH a AS (SELECT floor(location_easting_osgr / 1000)::BIGINT AS e, floor(location_northing_osgr / 1000)::BIGINT AS n, "
+    "bool_or(coalesce(" + LABEL + " = 'fatal', false)) AS fatal, bool_or(coalesce(" + LABEL + " = 'serious', false)) AS serious "
+    "FROM accident_records WHERE accident_index IS NOT NULL AND location_easting_osgr IS NOT NULL "
+    "AND location_northing_osgr IS NOT NULL GROUP BY accident_index, e, n), "
+    "c AS (SELECT e, n, count(*) AS k, count(*) FILTER (WHERE fatal) AS f, "
+    "count(*) FILTER (WHERE serious AND NOT fatal) AS s FROM a GROUP BY e, n) "
+    "SELECT c.e AS cell_east, c.n AS cell_north, any_value(c.k)::BIGINT AS n_accidents, any_value(c.f)::BIGINT AS n_fatal, "
+    "any_value(c.s)::BIGINT AS n_serious, sum(o.k)::BIGINT AS n_around FROM c "
+    "JOIN (VALUES (-1), (0), (1)) x(i) ON true JOIN (VALUES (-1), (0), (1)) y(j) ON true "
+    "JOIN c o ON o.e = c.e + i AND o.n = c.n + j GROUP BY c.e, c.n")
+
+
+def _information(name: str) -> str:
+    value = f"lower(trim({name}, ' '))" if name in _STRINGS else f"{name}::VARCHAR"
+    return (f"SELECT '{name}' AS column_name, {value} AS v, " + LABEL + " AS s FROM accident_records "
+            "WHERE accident_severity IS NOT NULL")
+
+
+SEVERITY_INFORMATION_SQL = (
+    "WITH r AS (" + " UNION ALL ".join(_information(n) for n in _ALL if n != "accident_severity") + "), "
+    "c AS (SELECT column_name, v, s, count(*) AS k FROM r GROUP BY ALL), "
+    "p AS (SELECT column_name, v, k, sum(k) OVER (PARTITION BY column_name, v) AS kv, "
+    "sum(k) OVER (PARTITION BY column_name, s) AS ks, sum(k) OVER (PARTITION BY column_name) AS n FROM c), "
+    "i AS (SELECT column_name, count(DISTINCT coalesce('=' || v, 'NULL')) AS n_values, "
+    "sum(k / n * log2(k * n / (kv * ks))) AS information, any_value(n) AS n FROM p GROUP BY column_name) "
+    "SELECT column_name, n_values::BIGINT AS n_values, information::DOUBLE AS information, (information - (n_values - 1) * "
+    "((SELECT count(DISTINCT s) FROM c) - 1) / (2 * n * ln(2)))::DOUBLE AS excess FROM i")

@@ -4,8 +4,12 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from roadprep.plans import jobs
+from roadprep.plans.ingest import ingest_accident_files
+from roadprep.session import checkpoint_root
 from roadprep.sources import csv as csv_io
 from roadprep.sources.tables import ACCIDENT_COLUMNS, ACCIDENT_SCHEMA, FEED_SCHEMA
 from roadprep.streaming import feed as streams
@@ -54,7 +58,7 @@ def test_ingest_quarantines_malformed_records(spark):
                ",".join(bad_value)]
     _write(os.path.join(folder, "a.csv"), "\n".join(records) + "\n")
     _write(os.path.join(folder, "b.csv"), "\r\n".join([header, ",".join(good)]) + "\r\n")
-    typed, rejected = csv_io.ingest_csv(spark, folder, ACCIDENT_SCHEMA)
+    typed, rejected = ingest_accident_files(spark, folder, fresh("ingested"))
     rows = typed.collect()
     assert sorted(r.accident_index for r in rows) == ["K1", "K1", "K2"]
     k1 = [r for r in rows if r.accident_index == "K1"]
@@ -67,6 +71,48 @@ def test_ingest_quarantines_malformed_records(spark):
     assert {r.source_file for r in rows} == {"a.csv", "b.csv"}
 
 
+def test_ingest_follows_mixed_line_ends_and_strict_numbers(spark):
+    folder = fresh("mixed")
+    good = ["K", *[""] * 26, "30", *[""] * 4, "No"]
+
+    def record(speed, last="No"):
+        return ",".join([*good[:27], speed, *good[28:32], last])
+
+    # Made-up records for the test, under both line ends in one file.
+    lines = [",".join(ACCIDENT_COLUMNS) + "\r\n", record("30") + "\r\n", "\r\n", record("NaN", '"No"') + "\r\n",
+             record("1e1") + "\n", "\n", record("Infinity") + "\r\n", record("Inf") + "\n", record("30d") + "\r\n",
+             record("40", '"a\r\nb"') + "\n", record("50") + "\r"]
+    _write(os.path.join(folder, "a.csv"), "".join(lines))
+    typed, rejected = ingest_accident_files(spark, folder, fresh("ingested"))
+    found = sorted((str(r.speed_limit), r.in_scotland) for r in typed.collect())
+    assert found == [("10.0", "No"), ("30.0", "No"), ("40.0", "a\r\nb"), ("50.0", "No"), ("nan", "No")]
+    assert sorted(r.record for r in rejected.collect()) == sorted(map(record, ("Infinity", "Inf", "30d")))
+    assert {r.in_scotland for r in csv_io.read_csv_inferred(spark, folder).collect()} == {"No", "a\r\nb"}
+
+
+def test_training_table_from_original_exports(spark, tables_small):
+    names = {"accident_date": "Date", "accident_time": "Time", "accident_year": "Year",
+             "local_authority_district": "Local_Authority_(District)",
+             "local_authority_highway": "Local_Authority_(Highway)",
+             "location_easting_osgr": "Location_Easting_OSGR", "location_northing_osgr": "Location_Northing_OSGR",
+             "lsoa_of_accident_location": "LSOA_of_Accident_Location", "speed_limit": "Speed_limit",
+             "day_of_week": "Day_of_Week", "urban_or_rural_area": "Urban_or_Rural_Area",
+             "special_conditions_at_site": "Special_Conditions_at_Site", "number_of_vehicles": "Number_of_Vehicles",
+             "number_of_casualties": "Number_of_Casualties"}
+    header = [names.get(name, name.title()) for name in ACCIDENT_COLUMNS]
+    rows = jobs.records(spark, tables_small).toPandas().convert_dtypes()
+    folder, output = fresh("export"), fresh("training")
+    rows.set_axis(header, axis=1).to_csv(os.path.join(folder, "a.csv"), index=False)
+    table = jobs.training_table_from_csv(spark, folder, output)
+    sizes = {r[0]: r[1] for r in table.groupBy("Accident_Severity").count().collect()}
+    assert len(sizes) == 3 and len(set(sizes.values())) == 1
+    assert {"Latitude", "Year", "Road_Type_idx", "High_Risk_Conditions"} <= set(table.columns)
+    assert not {"Date", "Police_Force", "Local_Authority_(District)"} & set(table.columns)
+    rows.drop(columns="accident_severity").to_csv(os.path.join(folder, "a.csv"), index=False)
+    with pytest.raises(ValueError, match="Accident_Severity"):
+        jobs.training_table_from_csv(spark, folder, output)
+
+
 def test_inferred_read(spark):
     folder = fresh("inferred")
     _write(os.path.join(folder, "a.csv"), "x,y,z\n1,2.5,NA\n2,,b\n")
@@ -132,11 +178,62 @@ def test_apply_stored_state_to_messages(spark):
     assert (out.speed_limit, out.number_of_vehicles, out.road_type_idx, out.weather_conditions_idx) == (30, 3, 0, None)
 
 
-def test_outputs_replace_only_earlier_spark_outputs(spark):
-    import pytest
+def test_outputs_replace_only_earlier_outputs(spark):
     folder = fresh("foreign")
     _write(os.path.join(folder, "keep.txt"), "not written by Spark")
     df = spark.createDataFrame([("a",)], "s string")
     with pytest.raises(ValueError):
         csv_io.write_lossy_csv(df, folder)
     assert os.path.exists(os.path.join(folder, "keep.txt"))
+
+
+def test_a_rerun_replaces_what_a_stopped_write_left(spark):
+    output = os.path.join(fresh("stopped"), "csv")
+    failing = spark.range(5).select(F.when(F.col("id") < 4, "x").otherwise(F.raise_error(F.lit("stop"))).alias("s"))
+    with pytest.raises(Exception, match="stop"):
+        csv_io.write_lossy_csv(failing, output)
+    os.makedirs(os.path.join(output, "_temporary", "0"), exist_ok=True)
+    _write(os.path.join(output, "part-left-behind.csv"), "s\nold\n")
+    csv_io.write_lossy_csv(spark.createDataFrame([("a",)], "s string"), output)
+    assert [r.line for r in csv_io.written_data_lines(spark, output, ["s"]).collect()] == ["a"]
+
+
+def test_streams_replay_a_batch_that_was_stopped(spark):
+    root = fresh("replay")
+    landing, noon = os.path.join(root, "landing"), dt.datetime(2020, 1, 1, 12)
+    _land(spark, landing, [_message(1, noon, "K1"), _message(2, noon, "K2", "Fatal")])
+    base = spark.createDataFrame([_message(0, noon, "K1")[2:]], ACCIDENT_SCHEMA)
+    for run, sink, part in (
+            (lambda: streams.run_merge_feed(spark, base, landing, f"{root}/store", f"{root}/ck"), "store", "changes/batch=0"),
+            (lambda: streams.run_class_counts(spark, landing, f"{root}/counts", f"{root}/ck2"), "counts", "")):
+        expected = sorted(map(str, run().collect()))
+        # The batch is written but not committed, as after a stop: the commit goes, half the output stays.
+        checkpoint = f"{root}/{'ck' if sink == 'store' else 'ck2'}/commits"
+        for name in os.listdir(checkpoint):
+            os.remove(os.path.join(checkpoint, name))
+        written = os.path.join(root, sink, part)
+        os.remove(os.path.join(written, "_SUCCESS"))
+        os.makedirs(os.path.join(written, "_temporary"))
+        assert sorted(map(str, run().collect())) == expected
+
+
+def test_older_message_after_compaction_does_not_win(spark):
+    root, noon = fresh("compact"), dt.datetime(2020, 1, 1, 12)
+    base = spark.createDataFrame([_message(0, noon, "K1")[2:]], ACCIDENT_SCHEMA)
+    _land(spark, f"{root}/one", [_message(5, noon, "K1", "Fatal")])
+    streams.run_merge_feed(spark, base, f"{root}/one", f"{root}/store", f"{root}/ck")
+    streams.compact_store(spark, f"{root}/store", f"{root}/compacted")
+    _land(spark, f"{root}/two", [_message(4, noon, "K1", "Slight"), _message(9, noon - dt.timedelta(days=3), "K1")])
+    current = streams.run_merge_feed(spark, base, f"{root}/two", f"{root}/compacted", f"{root}/ck2")
+    assert [r.accident_severity for r in current.collect()] == ["Fatal"]
+
+
+def test_jobs_leave_only_their_outputs(spark, tables_small):
+    def kept():
+        root = f"{checkpoint_root(spark).removeprefix('file:')}/roadprep"
+        return set(os.listdir(root)) if os.path.isdir(root) else set()
+
+    before, output = kept(), fresh("outputs")
+    table = jobs.prepare_training_table(spark, tables_small, output)
+    assert table.count() > 0 and kept() == before
+    assert {name for name in os.listdir(output) if not name.startswith(".")} == {"csv", "reports", "table"}

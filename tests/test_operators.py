@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from roadprep.operators import clean as cl
 from roadprep.operators import encode, features, outliers, profile, sample, summarize, upsert
-from roadprep.plans.clean import clean_accidents, quarantine
+from roadprep.plans.clean import (
+    clean_accidents, cleaning_audit_only, null_counts_after_clean, quarantine, valid_rows)
+from roadprep.session import Workspace
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
@@ -288,27 +290,44 @@ def test_quarantine_reasons_follow_rule_order(spark):
                                                 "negative_casualties"]
 
 
-def test_clean_accidents_audit_adds_up(spark, tables_small):
+def test_cleaning_audit_accounts_for_every_row(spark, tables_small):
     raw = spark.read.parquet(f"{tables_small}/accident_records.parquet")
-    result = clean_accidents(raw)
-    audit = result.audit.collect()[0]
-    assert audit.rows_no_label + audit.rows_invalid + audit.rows_duplicate == audit.rows_removed
-    assert audit.rows_after == result.clean.count()
-    strings = [f.name for f in raw.schema.fields if f.dataType.typeName() == "string"]
-    nulls = result.nulls_after.collect()[0].asDict()
-    assert all(nulls[n] == 0 for n in strings)
-    fences = {r.column_name: r for r in result.fences.collect()}
-    for name in ("speed_limit", "number_of_vehicles", "number_of_casualties"):
-        lo, hi = fences[name].lower_fence, fences[name].upper_fence
-        bad = result.clean.where((F.col(name) < math.floor(lo) - 1) | (F.col(name) > hi))
-        assert bad.count() == 0
-
-
-def test_large_dictionary_is_joined(spark):
-    from roadprep.operators import encode as enc
-    values = [(f"v{i:05d}",) for i in range(enc.MAX_INLINE_ENTRIES + 5)]
-    df = spark.createDataFrame(values + [(None,)], "road_type string")
-    dictionary = enc.category_dictionary(df, ("road_type",))
-    out = enc.index_encode(df, dictionary, ("road_type",))
-    got = {r.road_type: r.road_type_idx for r in out.collect()}
-    assert got[None] is None and got["v00000"] == 0 and got[f"v{enc.MAX_INLINE_ENTRIES + 4:05d}"] == len(values) - 1
+    valid = valid_rows(raw)
+    keys = valid.select("accident_index").distinct().count()
+    with Workspace(spark) as workspace:
+        result = clean_accidents(raw, workspace=workspace)
+        for audit in (result.audit.first(), cleaning_audit_only(raw).first()):
+            assert audit.rows_duplicate == valid.count() - keys
+            assert audit.rows_before - audit.rows_no_label - audit.rows_invalid == valid.count()
+            assert audit.rows_after == keys == result.clean.count()
+        nulls, narrow = result.nulls_after.first().asDict(), null_counts_after_clean(raw).first().asDict()
+        assert nulls.keys() == narrow.keys() and all(abs(nulls[name] - narrow[name]) <= 1 for name in nulls)
+        strings = [f.name for f in raw.schema.fields if f.dataType.typeName() == "string"]
+        assert all(nulls[n] == 0 for n in strings)
+        fences = {r.column_name: r for r in result.fences.collect()}
+        for name in ("speed_limit", "number_of_vehicles", "number_of_casualties"):
+            lo, hi = fences[name].lower_fence, fences[name].upper_fence
+            bad = result.clean.where((F.col(name) < math.floor(lo) - 1) | (F.col(name) > hi))
+            assert bad.count() == 0
+
+
+def test_repeated_dictionary_value_has_its_smallest_index(spark):
+    dictionary = spark.createDataFrame([("road_type", "a", 4), ("road_type", "a", 2), ("road_type", "b", 3)],
+                                       "column_name string, value string, index int")
+    df = spark.createDataFrame([("a",), ("A ",), ("b",), ("c",), (None,)], "road_type string")
+    rows = encode.index_encode(df, dictionary, ("road_type",)).collect()
+    assert sorted(rows, key=str) == sorted([("a", 2), ("A ", 2), ("b", 3), ("c", None), (None, None)], key=str)
+
+
+def test_merging_never_brings_back_an_older_version(spark):
+    noon = dt.datetime(2020, 1, 1, 12)
+
+    def feed(*rows):
+        return spark.createDataFrame(rows, "feed_seq long, received_at timestamp, accident_index string, v string")
+
+    table = spark.createDataFrame([("k", "raw"), ("k", "raw"), (None, "n"), (None, "n")], "accident_index string, v string")
+    first = upsert.merge_latest(table, feed((5, noon, "k", "new"), (6, noon, "m", "m")))
+    late = upsert.merge_latest(first, feed((1, noon - dt.timedelta(days=1), "k", "old"), (4, noon, "m", "lost tie")))
+    assert sorted(r.v for r in late.collect()) == ["m", "n", "n", "new"]
+    newer = upsert.merge_latest(late, feed((7, noon, "m", "won tie")))
+    assert sorted(r.v for r in newer.collect()) == ["n", "n", "new", "won tie"]

@@ -2,6 +2,7 @@
 
 import math
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from roadprep.operators.sample import class_counts
@@ -35,7 +36,8 @@ def test_training_table_laws(spark, tables_small, tmp_path):
     m = min(clean_sizes.values())
     sizes = {r["label"]: r["n_rows"] for r in class_counts(table).collect()}
     assert sizes == {c: m for c in ("slight", "serious", "fatal") if c in clean_sizes}
-    assert table.count() == table.distinct().count() or table.count() <= result.cleaned.clean.count()
+    kept = ["accident_index", "road_type", "number_of_casualties", "accident_severity"]
+    assert table.select(kept).exceptAll(result.cleaned.clean.select(kept)).count() == 0
     bad = table.where(
         (F.col("Hour_of_Day") != F.hour("Time_std"))
         | (F.col("day_of_week") != F.dayofweek("Date_std"))
@@ -68,3 +70,34 @@ def test_clean_table_laws(spark, tables_small):
     assert all(v == 0 for v in nulls)
     assert [f.dataType.typeName() for f in clean.schema.fields if f.name in
             ("speed_limit", "number_of_vehicles", "number_of_casualties", "accident_year")] == ["integer"] * 4
+
+
+def test_road_and_weather_ranking(spark, tables_small):
+    """Against pandas: rows that clean, one per key."""
+    rows = jobs.records(spark, tables_small).dropna(subset=["accident_severity"]).toPandas()
+    number = {n: pd.to_numeric(rows[n].str.strip(), errors="coerce") for n in ("latitude", "longitude")}
+    rows = rows[number["latitude"].between(-90, 90) & number["longitude"].between(-180, 180)
+                & (rows.speed_limit.isna() | rows.speed_limit.between(0, 150))
+                & ~(rows.number_of_vehicles < 0) & ~(rows.number_of_casualties < 0)]
+    rows["key"] = rows.accident_index.fillna("Unknown").str.strip(" ")
+    for name in ("road_type", "weather_conditions"):
+        rows[name] = rows[name].fillna("Unknown").str.strip(" ").str.lower()
+    sizes = rows.drop_duplicates("key").groupby(["road_type", "weather_conditions"]).size()
+    found = jobs.entry_top_road_weather(spark, tables_small).collect()
+    assert len(found) == 10
+    for row in found:
+        assert abs(row.total_accidents - sizes[row.road_type, row.weather_conditions]) <= max(2, 0.02 * len(rows))
+    assert sum(r.total_accidents for r in found) >= sizes.nlargest(10).sum() - 0.02 * len(rows)
+
+
+def test_reduced_and_featured_tables(spark, tables_small):
+    raw = jobs.records(spark, tables_small)
+    reduced = jobs.reduce_accidents(spark, tables_small)
+    assert len(reduced.columns) == 25 and reduced.count() == raw.count()
+    featured = jobs.featurize_accidents(spark, tables_small)
+    assert featured.columns == TRAINING_COLUMNS
+    assert featured.count() == jobs.clean_accidents(spark, tables_small).count()
+    plain = jobs.training_table_without_features(spark, tables_small)
+    assert plain.columns[-1] == "Hour_of_Day" and set(plain.columns) < set(TRAINING_COLUMNS)
+    summary = jobs.balanced_group_summary(spark, tables_small).collect()
+    assert sum(r.total_accidents for r in summary) == plain.count()

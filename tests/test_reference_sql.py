@@ -35,6 +35,10 @@ CASES = [
     (jobs.monthly_accident_counts, sql.MONTHLY_ACCIDENT_COUNTS_SQL),
     (jobs.severity_by_road_class, sql.SEVERITY_BY_ROAD_CLASS_SQL),
     (jobs.district_severity_rates, sql.DISTRICT_SEVERITY_RATES_SQL),
+    (jobs.force_year_trend, sql.FORCE_YEAR_TREND_SQL),
+    (jobs.severity_revisions, sql.SEVERITY_REVISIONS_SQL),
+    (jobs.severity_information, sql.SEVERITY_INFORMATION_SQL),
+    (jobs.accident_hotspots, sql.ACCIDENT_HOTSPOTS_SQL),
     (jobs.group_summary, sql.GROUP_SUMMARY_SQL),
     (jobs.top_groups, sql.TOP_GROUPS_SQL),
     (jobs.group_count, sql.GROUP_COUNT_SQL),
@@ -59,8 +63,8 @@ CASES = [
     (jobs.preview, sql.PREVIEW_SQL),
 ]
 
-# Means are rounded to 2 places; the two engines may round a half differently.
-TOLERANT = {"group_summary": 0.011, "top_groups": 0.011}
+# Means are rounded to 2 places, and the two engines may round a half differently; logarithms may differ in the last digits.
+TOLERANT = {"group_summary": 0.011, "top_groups": 0.011, "severity_information": 1e-9}
 
 
 @pytest.mark.parametrize("job,query", CASES, ids=[c[0].__name__ for c in CASES])
