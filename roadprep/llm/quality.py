@@ -35,7 +35,10 @@ Model = dict[str, np.ndarray]
 
 
 def learn_quality(documents: DataFrame, labels: DataFrame, label: str = "quality") -> Model:
-    """Fit the model on a bounded sample of labelled documents (see ``training``)."""
+    """Fit the model on a bounded sample of labelled documents (see ``training``).
+
+    Without any labelled document every score is 0.5.
+    """
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
@@ -59,7 +62,7 @@ def learn_quality(documents: DataFrame, labels: DataFrame, label: str = "quality
     sample = labelled_sample(documents, labels, F.col(label).cast("int")).mapInArrow(extract, "turn long, label int, passages binary")
     rows = (sample.repartition(1).sortWithinPartitions("turn")
             .mapInArrow(train, "name string, shape array<int>, numbers array<double>").collect())
-    return {name: np.array(numbers).reshape(shape) for name, shape, numbers in rows}
+    return {name: np.array(numbers).reshape(shape) for name, shape, numbers in rows} or fit([], np.empty(0))
 
 
 def score_quality(documents: DataFrame, model: Model) -> DataFrame:
@@ -167,6 +170,8 @@ def fit(documents: list[np.ndarray], labels: np.ndarray) -> Model:
              "view": random.normal(0, 0.3, (ENCODED, ATTENTION)), "gate": random.normal(0, 0.3, (ENCODED, ATTENTION)),
              "focus": random.normal(0, 0.3, ATTENTION), "judge": random.normal(0, 0.3, ENCODED),
              "judge_bias": np.zeros(1)}
+    if not documents:
+        model["judge"][:] = 0
     fixed = {"mean": every.mean(axis=0), "spread": every.std(axis=0) + 1e-3}
     moments = {name: (np.zeros_like(part), np.zeros_like(part)) for name, part in model.items()}
     step = 0

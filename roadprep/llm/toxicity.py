@@ -40,7 +40,8 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic"
                    min_documents: int = 3) -> Weights:
     """Fit sparse weights on a bounded sample of labelled documents (see ``training``).
 
-    Features in fewer than ``min_documents`` sampled documents are left out.
+    Features in fewer than ``min_documents`` sampled documents are left out. Without
+    any labelled document every score is 0.5.
     """
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
