@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadprep.llm import mixing, packing, quality, simhash, suffix_dedup
 from roadprep.llm.jobs import CONTENT_TARGETS, byte_vocabulary, content_labels
-from roadprep.session import stage
+from roadprep.session import Workspace, stage
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +56,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table; each result is written and read again."""
+    """Apply all stages to the documents table; each result is written and read again.
+
+    The last result stays in the checkpoint folder; the others are removed.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir), name.replace(" ", "-").lower())
-    return docs
+    *before, (_, last) = STAGES
+    with Workspace(spark) as workspace:
+        for number, (_, function) in enumerate(before):
+            docs = workspace.stage(function(spark, docs, sf_dir), f"documents-{number}")
+        return stage(last(spark, docs, sf_dir), "packed-sequences")
