@@ -16,6 +16,7 @@ from roadprep.functions import col, data_type, date_from_text, decimal_number, n
 from roadprep.operators import clean as cl
 from roadprep.operators import encode, features, outliers, profile, sample, summarize, upsert
 from roadprep.operators.features import date_source, day_part, high_risk, hour_source
+from roadprep.plans import predict
 from roadprep.plans.clean import clean_accidents as run_cleaning
 from roadprep.plans.clean import clean_uncapped, cleaning_audit_only
 from roadprep.plans.clean import null_counts_after_clean as count_nulls_after_clean
@@ -464,6 +465,13 @@ def merge_feed_into_accidents(spark: SparkSession, tables: str, output: str | No
     return spark.read.parquet(target).drop(upsert.UPDATED_SEQ)
 
 
+def predict_severity(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Severity probabilities of every distinct feed message, by a model of the accident records."""
+    target = output or scratch_path(spark, "severity_model")
+    predict.train_severity_model(records(spark, tables), target)
+    return predict.predict_severity(feed(spark, tables).dropDuplicates(["feed_seq"]), target)
+
+
 # More questions about the records.
 
 def force_year_trend(spark: SparkSession, tables: str) -> DataFrame:

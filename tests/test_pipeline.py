@@ -2,11 +2,12 @@
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
 from roadprep.operators.sample import class_counts
-from roadprep.plans import jobs
+from roadprep.plans import jobs, predict
 from roadprep.plans.prepare import prepare_training_table
 
 TRAINING_COLUMNS = [
@@ -101,3 +102,17 @@ def test_reduced_and_featured_tables(spark, tables_small):
     assert plain.columns[-1] == "Hour_of_Day" and set(plain.columns) < set(TRAINING_COLUMNS)
     summary = jobs.balanced_group_summary(spark, tables_small).collect()
     assert sum(r.total_accidents for r in summary) == plain.count()
+
+
+def test_severity_model_scores_new_messages_as_stored(spark, tables, tmp_path):
+    predict.train_severity_model(jobs.records(spark, tables), str(tmp_path / "model"))
+    feed = jobs.feed(spark, tables).dropDuplicates(["feed_seq"])
+    again = feed.withColumn("feed_seq", -F.col("feed_seq")).withColumn("accident_index", F.lit("other"))
+    scored = predict.predict_severity(feed.union(again), str(tmp_path / "model"))
+    found = {r.feed_seq: r for r in scored.collect()}
+    assert all(abs(r.p_slight + r.p_serious + r.p_fatal - 1) < 1e-6 for r in found.values())
+    assert all(r[1:] == found[-seq][1:] for seq, r in found.items())
+    labels = {r.feed_seq: r.label for r in feed.select("feed_seq", F.lower(F.trim("accident_severity")).alias("label")).collect()}
+    mean = {label: np.mean([r.p_fatal for seq, r in found.items() if labels.get(seq) == label])
+            for label in ("slight", "fatal")}
+    assert mean["fatal"] > mean["slight"]
