@@ -59,7 +59,8 @@ def learn_quality(documents: DataFrame, labels: DataFrame, label: str = "quality
              pa.array([part.ravel().tolist() for part in model.values()], pa.list_(pa.float64()))],
             ["name", "shape", "numbers"])
 
-    sample = labelled_sample(documents, labels, F.col(label).cast("int")).mapInArrow(extract, "turn long, label int, passages binary")
+    sample = labelled_sample(documents, labels, F.col(label).cast("int"))
+    sample = sample.mapInArrow(extract, "turn long, label int, passages binary")
     rows = (sample.repartition(1).sortWithinPartitions("turn")
             .mapInArrow(train, "name string, shape array<int>, numbers array<double>").collect())
     return {name: np.array(numbers).reshape(shape) for name, shape, numbers in rows} or fit([], np.empty(0))

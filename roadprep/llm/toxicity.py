@@ -62,7 +62,8 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic"
             [pa.array([None, *weights.keys.view(np.int64).tolist()], pa.int64()),
              pa.array([weights.bias, *weights.values])], ["feature", "weight"])
 
-    sample = labelled_sample(documents, labels, F.col(label).cast("int")).mapInArrow(extract, "turn long, label int, keys binary")
+    sample = labelled_sample(documents, labels, F.col(label).cast("int"))
+    sample = sample.mapInArrow(extract, "turn long, label int, keys binary")
     rows = (sample.repartition(1).sortWithinPartitions("turn")
             .mapInArrow(train, "feature long, weight double").collect())
     bias = sum(weight for feature, weight in rows if feature is None)
