@@ -48,7 +48,7 @@ def learn_lexicon(documents: DataFrame, min_idf: float = math.log(10), max_idf:
                 slots = np.sort(row << TABLE_BITS | counter(terms, 0, TABLE_BITS).astype(np.int64))
                 slots = slots[np.append([True], slots[1:] != slots[:-1])[:len(slots)]]
                 slots &= (1 << TABLE_BITS) - 1
-                counts += np.bincount(slots, minlength=len(counts))
+                np.add.at(counts, slots, 1)
         parts = [pack(part) for part in counts.reshape(-1, 1 << _SEGMENT_BITS)]
         yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())],
                                          ["segment", "counts"])
