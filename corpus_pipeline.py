@@ -36,9 +36,12 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents so that the content domains reach their target weights."""
+    """Draw documents so that unwanted content has at most its target weight.
+
+    Standard text sets the total, so it stays whole however little unwanted text is left.
+    """
     labels = content_labels(spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return mixing.draw_documents(docs, mixing.mixing_rates(docs, labels, CONTENT_TARGETS))
+    return mixing.draw_documents(docs, mixing.mixing_rates(docs, labels, CONTENT_TARGETS, leading="standard"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ ROUNDS, SETTLED = 25, 2e-4
 
 
 def mixing_rates(documents: DataFrame, labels: DataFrame, targets: Mapping[str, float],
-                 max_rate: float = 1.0, total_tokens: float | None = None) -> DataFrame:
+                 max_rate: float = 1.0, total_tokens: float | None = None, leading: str | None = None) -> DataFrame:
     """The rate at which to draw every document so that domains reach their target weights.
 
     ``labels`` has doc_id and domain for some documents. ``targets`` gives the wanted share
@@ -37,13 +37,23 @@ def mixing_rates(documents: DataFrame, labels: DataFrame, targets: Mapping[str,
     ``max_rate``, minimise the squared distance between expected domain totals and
     targets, by projected gradient steps from a rate of ``max_rate`` for all.
 
+    With a ``leading`` domain the total is that of which this domain, drawn at
+    ``max_rate``, is the wanted share. The other targets are then upper limits: a domain
+    with less takes nothing from the others, and one that keeps its limit among the
+    labelled documents is left out. If the leading domain has no labelled document or no
+    tokens, every rate is ``max_rate``.
+
     Returns doc_id, tokens (words separated by white space), likelihoods (domain to
     probability) and rate. Rows that share a doc_id, NULL included, are one document.
     Other columns are ignored. Without any usable label every rate is ``max_rate``.
     """
-    memberships, domains = domain_memberships(documents, labels, targets)
+    memberships, domains = domain_memberships(documents, labels, targets, leading)
     likely = [F.col(f"likely_{number}") for number in range(len(domains))]
-    rate = fit_rates(memberships, likely, [targets[name] for name in domains], max_rate, total_tokens)
+    if leading is None or leading in domains:
+        rate = fit_rates(memberships, likely, [targets[name] for name in domains], max_rate, total_tokens,
+                         None if leading is None else domains.index(leading))
+    else:
+        rate = F.lit(float(max_rate))
     pairs = [item for name, column in zip(domains, likely) for item in (F.lit(name), column)]
     likelihoods = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,double>")
     return memberships.select("doc_id", "tokens", likelihoods.alias("likelihoods"), rate.alias("rate"))
@@ -75,19 +85,25 @@ def document_terms(text: Column) -> tuple[Column, Column]:
     return F.size(words), F.array_union(distinct, F.array_append(symbols, shape))
 
 
-def domain_memberships(documents: DataFrame, labels: DataFrame,
-                       targets: Mapping[str, float]) -> tuple[DataFrame, list[str]]:
+def domain_memberships(documents: DataFrame, labels: DataFrame, targets: Mapping[str, float],
+                       leading: str | None = None) -> tuple[DataFrame, list[str]]:
     """doc_id, tokens and likely_0, likely_1, ... for the domains, as a checkpointed table.
 
     The classifier is naive Bayes over the presence of the terms that tell the sampled
-    domains apart best. It learns from a bounded sample (see ``training``).
+    domains apart best. It learns from a bounded sample (see ``training``). With a
+    ``leading`` domain, those that the sample has no more of than wanted are left out: a
+    few examples would not tell them from long texts of other domains.
     """
     labels = labels.filter(F.col("domain").isin([name for name, weight in targets.items() if weight > 0]))
+    tokens, terms = document_terms(F.col("text"))
     sample = checkpoint(labelled_sample(documents, labels, F.col("domain"))
-                        .select("label", document_terms(F.col("text"))[1].alias("terms")))
-    sizes = dict(sample.groupBy("label").count().collect())
+                        .select("label", tokens.alias("tokens"), terms.alias("terms")))
+    totals = sample.groupBy("label").agg(F.count("*"), F.sum("tokens")).collect()
+    sizes, held = {name: size for name, size, _ in totals}, {name: amount / targets[name] for name, _, amount in totals}
+    if leading in sizes:
+        sizes = {name: size for name, size in sizes.items() if name == leading or held[name] > held[leading]}
+        sample = sample.filter(F.col("label").isin(list(sizes)))
     domains = sorted(sizes)
-    tokens, terms = document_terms(F.col("text"))
     found = documents.select("doc_id", tokens.alias("tokens"), terms.alias("terms"))
     if not domains:
         return checkpoint(found.groupBy("doc_id").agg(F.max("tokens").alias("tokens"))), domains
@@ -118,30 +134,35 @@ def domain_memberships(documents: DataFrame, labels: DataFrame,
 
 
 def fit_rates(memberships: DataFrame, likely: list[Column], weights: list[float], max_rate: float,
-              total_tokens: float | None) -> Column:
+              total_tokens: float | None = None, leading: int | None = None) -> Column:
     """Rate of each row as an expression of its memberships.
 
     Each round sums the expected tokens of the domains over all documents, and moves
     every rate against the gradient: by the domains' excess, relative to what they
     hold, in proportion to the document's membership. Rates that leave the allowed
-    range return to its edge.
+    range return to its edge. No domain is asked for more than it holds: a scarce one
+    would otherwise raise the rates of all documents that resemble it a little.
     """
     rate = F.lit(float(max_rate))
     if not likely:
         return rate
     held = _totals(memberships, likely, rate)
-    if not all(held):
-        return rate
     whole = sum(weights)
     weights = [weight / whole for weight in weights]
-    wanted = total_tokens or min(amount / weight for amount, weight in zip(held, weights))
+    if leading is not None:
+        total_tokens = held[leading] / weights[leading]
+    elif not total_tokens:
+        total_tokens = min(amount / weight for amount, weight in zip(held, weights))
+    if not total_tokens:
+        return rate
+    goals = [min(amount, total_tokens * weight) for amount, weight in zip(held, weights)]
     now = held
     for _ in range(ROUNDS):
-        steps = [max_rate * (amount - wanted * weight) / most for amount, weight, most in zip(now, weights, held)]
+        steps = [max_rate * (amount - goal) / (most or 1.0) for amount, goal, most in zip(now, goals, held)]
         change = sum((part * step for part, step in zip(likely, steps)), F.lit(0.0))
         rate = F.least(F.lit(float(max_rate)), F.greatest(F.lit(0.0), rate - change))
         before, now = now, _totals(memberships, likely, rate)
-        if max(abs(a - b) for a, b in zip(before, now)) <= SETTLED * wanted:
+        if max(abs(a - b) for a, b in zip(before, now)) <= SETTLED * total_tokens:
             break
     return rate
 

@@ -28,3 +28,14 @@ def test_stages_keep_columns_and_clean_documents(spark, tmp_path):
     assert not {1002, 1003, 1004} & kept[1] and good & kept[0] <= kept[1]
     assert good & kept[1] <= kept[3]
     assert kept[3] == kept[4]
+
+
+def test_a_single_unwanted_document_does_not_shrink_the_mix(spark, tmp_path):
+    rows, labels = labelled_texts()
+    left = next(i for i, good, toxic in labels if not good)
+    kept = {i for i, good, toxic in labels if good and not toxic}
+    long = [(5000 + i, " ".join(text for j, text in rows[i:i + 60] if j in kept)) for i in range(0, 180, 60)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame([row for row in rows if row[0] in kept | {left}] + long, "doc_id long, text string")
+    drawn = {r.doc_id for r in corpus_pipeline.mix_domains(spark, docs, str(tmp_path)).collect()}
+    assert drawn >= kept | {i for i, _ in long}
