@@ -7,6 +7,11 @@ strings mostly share one, so a stretch of text travels once. Only stretches whos
 minimiser may repeat (see ``repeats``) are sent. Suffixes are then sorted within
 each minimiser, and the nearest earlier documents on both sides of a suffix in
 that order show whether its string is a copy.
+
+Where a passage that very many documents share begins or ends, stretches also hold
+text of their own, so one minimiser has about as many different stretches as there
+are such documents. The strings of these minimisers are dealt out one by one, by
+their own hash.
 """
 
 from __future__ import annotations
@@ -40,6 +45,15 @@ GATHERED_BYTES = 1 << 25
 #: Bytes whose suffixes are sorted at once, if no single minimiser has more.
 SORTED_BYTES = 1 << 18
 
+#: Different stretches from which on a minimiser's strings are dealt out one by one.
+CROWDED_STRETCHES = 1 << 14
+
+#: How many of those the sample that finds such minimisers holds. It steers cost only, never results.
+SAMPLED_STRETCHES = 100
+
+#: Known copies that a task sends to one group together.
+SETTLED_TOGETHER = 1 << 16
+
 _STRETCH = np.dtype([("key", "u8"), ("doc_id", "i8"), ("start", "i8"), ("windows", "i8")])
 _GROUP_SCHEMA = "bucket int, size long, bytes long, key binary, doc_id binary, start binary, windows binary, text binary"
 
@@ -63,9 +77,11 @@ def remove_earlier_strings(documents: DataFrame, length: int = 50, sketch: tuple
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.struct(*others).alias("columns"))
     known = documents.filter("doc_id is not null").select("doc_id", "text")
 
+    crowded = crowded_minimisers(known, length, CROWDED_STRETCHES)
+
     def keys_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for block in text_blocks(batch.column("text")):
-            yield stretches(block.data, block.bounds, length)[0]
+            yield dealt_stretches(block.data, block.bounds, length, crowded)[0]
 
     repeated, total = find_repeated(known, keys_of, *sketch)
     repeated = documents.sparkSession.sparkContext.broadcast(repeated)
@@ -77,7 +93,7 @@ def remove_earlier_strings(documents: DataFrame, length: int = 50, sketch: tuple
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for block in text_blocks(batch.column("text")):
-                keys, starts, windows = stretches(block.data, block.bounds, length)
+                keys, starts, windows = dealt_stretches(block.data, block.bounds, length, crowded)
                 maybe = repeated.value.maybe(keys)
                 keys, starts, windows = keys[maybe], starts[maybe], windows[maybe]
                 row = np.searchsorted(block.bounds, starts, "right") - 1
@@ -139,6 +155,36 @@ def stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.nda
     return least[heads[inside]], heads[inside], np.diff(heads, append=places)[inside]
 
 
+def crowded_minimisers(documents: DataFrame, length: int, limit: int) -> np.ndarray:
+    """Minimisers that have about ``limit`` different stretches or more, judged by a sample of the documents."""
+    share = min(1.0, SAMPLED_STRETCHES / limit)
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column("text")):
+                keys, starts, windows = stretches(block.data, block.bounds, length)
+                check = hash_spans(block.data, starts, starts + windows + length - 1)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(check.view(np.int64))],
+                                                 ["key", "stretch"])
+
+    keys = (documents.sample(share, seed=0).mapInArrow(found, "key long, stretch long").distinct()
+            .groupBy("key").count().filter(F.col("count") >= limit * share).select("key").collect())
+    return np.array([row.key for row in keys], np.int64).view(np.uint64)
+
+
+def dealt_stretches(data: np.ndarray, bounds: np.ndarray, length: int,
+                    crowded: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``stretches``, but every string of a ``crowded`` minimiser on its own, with its hash as the key."""
+    keys, starts, windows = stretches(data, bounds, length)
+    split = np.isin(keys, crowded)
+    if not split.any():
+        return keys, starts, windows
+    single = ranges(starts[split], windows[split])
+    return (np.concatenate([keys[~split], hash_spans(data, single, single + length)]),
+            np.concatenate([starts[~split], single]),
+            np.concatenate([windows[~split], np.ones(len(single), np.int64)]))
+
+
 def _spans(found: np.ndarray, length: int) -> np.ndarray:
     return make_spans(found["doc_id"], found["start"], found["start"] + found["windows"] + length - 1)
 
@@ -277,7 +323,8 @@ def _by_bucket(found: np.ndarray, texts: np.ndarray, length: int, buckets: int)
 
     Of equal stretches within the task only those of the smallest doc_id need
     comparing with other tasks, so a text that a third of all documents share is
-    sent once by each task.
+    sent once by each task. The others are copies whatever group they go to, so they
+    are spread evenly.
     """
     order, _, later = fold_equal(found, texts, length)
     sizes = found["windows"] + length - 1
@@ -285,7 +332,11 @@ def _by_bucket(found: np.ndarray, texts: np.ndarray, length: int, buckets: int)
     rows = []
     for settled in (False, True):
         some = np.sort(order[later == settled])
-        bucket = (found["key"][some] % np.uint64(buckets)).astype(np.int64)
+        if settled:
+            bucket = (found["key"][some[:1]] % np.uint64(buckets)).astype(np.int64)
+            bucket = (bucket + np.arange(len(some)) // SETTLED_TOGETHER) % buckets
+        else:
+            bucket = (found["key"][some] % np.uint64(buckets)).astype(np.int64)
         by_bucket = np.argsort(bucket, kind="stable")
         cuts = np.searchsorted(bucket[by_bucket], np.arange(buckets + 1))
         for number in np.flatnonzero(np.diff(cuts)):

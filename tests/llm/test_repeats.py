@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from roadprep.llm import suffix_dedup, window_dedup
 from roadprep.llm.spans import make_spans, merge_spans
-from tests.llm.odd_rows import documents, odd_texts
+from tests.llm.odd_rows import documents, odd_texts, sentences
 
 SKETCH = (2, 16)
 
@@ -42,6 +43,26 @@ def test_strings_of_earlier_documents_are_removed(spark, length):
     assert by_id(result) == by_id(expected_bytes(rows, length))
 
 
+def test_a_passage_in_many_documents_spreads_over_groups(spark, monkeypatch):
+    passage = " ".join(sentences(1, 3))
+    rows = [(i, f"{sentences(100 + i, 1)[0]}{i} {passage} {i}{sentences(900 + i, 1)[0]}") for i in range(120)]
+    table = documents(spark, rows)
+    texts = [text.encode() for _, text in rows]
+    data, bounds = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+
+    def most_different(keys, starts, windows):
+        found = {(key, data[start:start + count + 49].tobytes()) for key, start, count in zip(keys, starts, windows)}
+        return max(Counter(key for key, _ in found).values())
+
+    crowded = suffix_dedup.crowded_minimisers(table, 50, 20)
+    assert most_different(*suffix_dedup.stretches(data, bounds, 50)) > 100
+    assert most_different(*suffix_dedup.dealt_stretches(data, bounds, 50, crowded)) < 20
+    monkeypatch.setattr(suffix_dedup, "CROWDED_STRETCHES", 20)
+    found = suffix_dedup.remove_earlier_strings(table, 50, SKETCH)
+    result = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found.collect()]
+    assert by_id(result) == by_id(expected_bytes(rows, 50))
+
+
 def test_kept_text_has_whole_characters_and_other_columns_are_carried(spark):
     rows = [(1, "x" * 20 + "é"), (2, "x" * 20 + "è tail")]
     found = suffix_dedup.remove_earlier_strings(documents(spark, rows), 21, SKETCH, carry=True)
