@@ -230,6 +230,8 @@ def earlier_copies(found: np.ndarray, texts: np.ndarray, length: int) -> np.ndar
         starts = ranges(begins, windows)
         owner = np.repeat(np.arange(len(some)), windows)
         copied = has_earlier_match(text, starts, found["doc_id"][some][owner], length)
+        if not copied.any():
+            continue
         owner, offset = owner[copied], (starts - begins[owner])[copied]
         begin = np.append([True], (owner[1:] != owner[:-1]) | (offset[1:] != offset[:-1] + 1))[:len(owner)]
         begin = np.flatnonzero(begin)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -43,6 +44,17 @@ def test_strings_of_earlier_documents_are_removed(spark, length):
     assert by_id(result) == by_id(expected_bytes(rows, length))
 
 
+def test_texts_that_share_only_shorter_strings_stay_whole(spark):
+    shared = "this made-up phrase is shared by two texts"
+    draw = random.Random(4)
+    rows = [(1, f"first one says {shared} and goes on"), (2, f"another has {shared}, then ends")]
+    rows += [(10 + i, "".join(draw.choice("abcdefgh ") for _ in range(400))) for i in range(40)]
+    for some in (rows[:2], rows[2:], rows):
+        found = suffix_dedup.remove_earlier_strings(documents(spark, some), 50, (2, 4))
+        result = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found.collect()]
+        assert by_id(result) == by_id(expected_bytes(some, 50)) and not any(row[2] for row in result)
+
+
 def test_a_passage_in_many_documents_spreads_over_groups(spark, monkeypatch):
     passage = " ".join(sentences(1, 3))
     rows = [(i, f"{sentences(100 + i, 1)[0]}{i} {passage} {i}{sentences(900 + i, 1)[0]}") for i in range(120)]
