@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadprep.functions import col
 from roadprep.session import Workspace, replace_output
-from roadprep.sources.csv import header_names, ingest_csv, read_records
+from roadprep.sources.csv import header_names, ingest_csv
+from roadprep.sources.csv_records import read_records
 from roadprep.sources.tables import ACCIDENT_SCHEMA, export_schema
 
 
@@ -23,10 +24,11 @@ def ingest_accident_files(spark: SparkSession, folder: str, output: str, source_
     With ``own_names`` the typed table has the names of the files' own header, which must
     be those of the original export.
     """
-    records = read_records(spark, folder, source_column)
-    schema = export_schema(header_names(records)) if own_names else ACCIDENT_SCHEMA
     with Workspace(spark) as workspace:
-        parsed = workspace.stage(ingest_csv(records, schema), "parsed")
+        headers, records = read_records(spark, folder, source_column, workspace.stage)
+        header = header_names(headers)
+        schema = export_schema(header) if own_names else ACCIDENT_SCHEMA
+        parsed = workspace.stage(ingest_csv(records, schema, header), "parsed")
         typed = parsed.where("reason is null").select(*[col(name) for name in schema.names], "source_file")
         rejected = parsed.where("reason is not null").select("source_file", "record", "reason")
         replace_output(typed.write, typed, f"{output}/typed")

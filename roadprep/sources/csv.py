@@ -1,16 +1,14 @@
 """CSV in and out.
 
-Reading follows the quotes, so a quoted field may hold commas and line breaks, and
-files may mix line ends; files are parsed in parallel, one task per file. Writing
-produces a folder of part files, each with a header, in the job's lossy text
-format: nothing is quoted, NULL is empty, commas become ``;`` and line breaks
-become spaces.
+Records are found in parallel (see :mod:`roadprep.sources.csv_records`), then read with
+inferred or declared types. Writing produces a folder of part files, each with a
+header, in the job's lossy text format: nothing is quoted, NULL is empty, commas
+become ``;`` and line breaks become spaces.
 """
 
 from __future__ import annotations
 
 import csv
-from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -21,6 +19,7 @@ from pyspark.sql import types as T
 from roadprep.functions import col
 from roadprep.functions.values import DECIMAL_PATTERN, is_integral
 from roadprep.session import replace_output
+from roadprep.sources.csv_records import read_records, split_fields
 
 # Options of the lossy sink: quoting off, NULL and empty text both empty,
 # white space kept, timestamps with one fractional digit.
@@ -37,95 +36,88 @@ LOSSY_WRITE_OPTIONS = {
     "lineSep": "\n",
 }
 
+# How a field must look to be of a type.
+_FORMS = {T.DateType: r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", T.BooleanType: r"(?i)^(true|false)$",
+          T.TimestampType: r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?$"}
 
-# A control character that stands for the record ends and field ends found outside quotes.
-_MARK = "\u0001"
 
+def typed_field(text: Column, dtype: T.DataType) -> Column:
+    """A field as its declared type; NULL if it does not look like one.
 
-def _outside_quotes(text: Column, change: Callable[[Column], Column]) -> Column:
-    """``text`` with ``change`` applied to what no double quotes enclose.
-
-    Cut at its quotes, text alternates between outside and inside; a doubled quote
-    leaves an empty part outside and changes nothing.
-    """
-    parts = F.transform(F.split(text, '"', -1), lambda part, i: F.when(i % 2 == 0, change(part)).otherwise(part))
-    return F.array_join(parts, '"')
-
-
-def read_records(spark: SparkSession, path: str, source_column: str | None = None) -> DataFrame:
-    """source_file, header and record of every data record of a folder of CSV files.
-
-    A line feed outside quotes ends a record, and a carriage return before it is
-    dropped, also where a file mixes both line ends. Empty lines are skipped.
-    ``source_file`` is the given partition column when the files sit in
-    ``name=value`` folders, else the file's own name. Each file is read by one task.
+    Numbers are whole or decimal, or 'NaN'; dates and times are as in '2020-02-01 17:42:00';
+    a date alone is also a timestamp.
     """
-    files = spark.read.text(path, wholetext=True)
-    source = col(source_column) if source_column in files.columns else F.col("_metadata.file_name")
-    text = _outside_quotes(F.regexp_replace("value", r"\r$", ""),
-                           lambda part: F.translate(F.replace(part, F.lit("\r\n"), F.lit("\n")), "\n", _MARK))
-    return (files.select(source.alias("source_file"), F.split(text, _MARK, -1).alias("records"))
-            .select("source_file", F.col("records")[0].alias("header"),
-                    F.explode(F.slice("records", 2, F.greatest(F.size("records") - 1, F.lit(0)))).alias("record"))
-            .where("record <> ''"))
-
-
-def split_fields(record: Column) -> Column:
-    """The fields of a record, without the quotes around them; an empty field is NULL."""
-    fields = F.split(_outside_quotes(record, lambda part: F.translate(part, ",", _MARK)), _MARK, -1)
-    return F.transform(fields, lambda field: F.nullif(_unquoted(field), F.lit("")))
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.rlike('(?s)^".*"$'), inner).otherwise(field)
-
-
-def typed_field(text: Column, dtype: T.DataType) -> Column:
-    """A field as its declared type: whole numbers, decimal numbers or 'NaN', or text; NULL if it is none."""
     if isinstance(dtype, T.StringType):
         return text
-    pattern = r"^[+-]?[0-9]+$" if is_integral(dtype) else DECIMAL_PATTERN.replace(r"\s*", "")
-    fits = text.rlike(pattern)
-    return F.when(fits if is_integral(dtype) else fits | (text == "NaN"), text.try_cast(dtype))
+    if is_integral(dtype):
+        fits = text.rlike(r"^[+-]?[0-9]+$")
+    elif type(dtype) in _FORMS:
+        fits = text.rlike(_FORMS[type(dtype)])
+        if isinstance(dtype, T.TimestampType):
+            fits = fits | text.rlike(_FORMS[T.DateType])
+    else:
+        fits = text.rlike(DECIMAL_PATTERN.replace(r"\s*", "")) | (text == "NaN")
+    return F.when(fits, text.try_cast(dtype))
+
+
+def header_names(headers: DataFrame) -> list[str]:
+    """The column names of the files (see :func:`read_records`), which must all be the same."""
+    found = [row[0] for row in headers.select("record").distinct().limit(2).collect()]
+    if len(found) > 1:
+        raise ValueError(f"the files have different headers: {found}")
+    return next(csv.reader(found), [])
 
 
-def header_names(records: DataFrame) -> list[str]:
-    """The column names of the files, which must all be the same."""
-    headers = [row[0] for row in records.select("header").distinct().limit(2).collect()]
-    if len(headers) > 1:
-        raise ValueError(f"the files have different headers: {headers}")
-    return next(csv.reader(headers), [])
+# Types that inference tries, each with the types whose values it can also hold.
+_INFERRED = [(T.IntegerType(), ()), (T.LongType(), (0,)), (T.DoubleType(), (0, 1)), (T.BooleanType(), ()),
+             (T.DateType(), ()), (T.TimestampType(), (4,))]
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files with a header, giving each column the narrowest type that all its values fit.
 
-    The types tried are int, bigint and double. Records with missing fields end in NULLs;
-    extra fields are left out.
+    The types tried are int, bigint, double, boolean, date and timestamp; a column of
+    other or mixed values is text. Records with missing fields end in NULLs; extra fields
+    are left out.
     """
-    records = read_records(spark, path)
-    names = header_names(records)
+    headers, records = read_records(spark, path)
+    names = header_names(headers)
     fields = records.select(split_fields(F.col("record")).alias("fields"))
-    columns = [F.get("fields", F.lit(i)) for i in range(len(names))]
-    tried = [T.IntegerType(), T.LongType(), T.DoubleType()]
-    fits = [F.array(*(F.coalesce(F.every(column.isNull() | typed_field(column, kind).isNotNull()), F.lit(False))
-                      for kind in tried)).alias(f"fits_{i}") for i, column in enumerate(columns)]
-    found = fields.agg(*fits).first() if names else []
-    return fields.select(*[
-        typed_field(column, next((kind for kind, fit in zip(tried, fit_all) if fit), T.StringType())).alias(name)
-        for column, name, fit_all in zip(columns, names, found)])
+    numbered = fields.select(F.posexplode(F.slice("fields", 1, len(names) or 1)).alias("column", "text"))
+    kinds = dict(numbered.groupBy("column").agg(F.bit_or(_fitting(F.col("text")))).collect())
+    return fields.select(*[typed_field(F.get("fields", F.lit(i)), _narrowest(kinds.get(i))).alias(name)
+                           for i, name in enumerate(names)])
+
+
+def _fitting(text: Column) -> Column:
+    """A bit for the first type that a value fits, or one more for none; NULL fits all."""
+    kinds = F.when(text.isNull(), 0)
+    for bit, (kind, _) in enumerate(_INFERRED):
+        kinds = kinds.when(typed_field(text, kind).isNotNull(), 1 << bit)
+    return kinds.otherwise(1 << len(_INFERRED))
+
+
+def _narrowest(kinds: int | None) -> T.DataType:
+    for bit, (kind, narrower) in enumerate(_INFERRED):
+        if kinds and not kinds & ~(1 << bit | sum(1 << other for other in narrower)):
+            return kind
+    return T.StringType()
 
 
-def ingest_csv(records: DataFrame, schema: T.StructType) -> DataFrame:
+def ingest_csv(records: DataFrame, schema: T.StructType, header: list[str]) -> DataFrame:
     """The records (see :func:`read_records`) with the declared columns, source_file, record and reason.
 
-    ``reason`` is NULL for a good record. It is field_count for one with another
-    number of fields than the schema, and bad_value for one with a field that is not
-    of its declared type.
+    Columns are found by their name in the header, whatever its order; a header that
+    lacks one or has another is an error. ``reason`` is NULL for a good record. It is
+    field_count for one with another number of fields than the header, and bad_value for
+    one with a field that is not of its declared type.
     """
+    if header and sorted(header) != sorted(schema.names):
+        odd = sorted(set(header) ^ set(schema.names)) or "repeated columns"
+        raise ValueError(f"the header does not name the declared columns: {odd}")
     fields = records.select("source_file", "record", split_fields(F.col("record")).alias("fields"))
-    columns = [(F.get("fields", F.lit(i)), field) for i, field in enumerate(schema.fields)]
+    columns = [(F.get("fields", F.lit(header.index(field.name) if header else i)), field)
+               for i, field in enumerate(schema.fields)]
     bad = [text.isNotNull() & typed_field(text, field.dataType).isNull() for text, field in columns
            if not isinstance(field.dataType, T.StringType)]
     reason = (F.when(F.size("fields") != len(columns), F.lit("field_count"))

@@ -1,11 +1,15 @@
 """CSV round trips and the feed streams, on small files built here."""
 
+import csv
 import datetime as dt
+import io
 import os
+import random
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadprep.plans import jobs
 from roadprep.plans.ingest import ingest_accident_files
@@ -90,6 +94,52 @@ def test_ingest_follows_mixed_line_ends_and_strict_numbers(spark):
     assert {r.in_scotland for r in csv_io.read_csv_inferred(spark, folder).collect()} == {"No", "a\r\nb"}
 
 
+def test_one_file_is_read_in_blocks_whatever_its_quotes_hold(spark):
+    draw, folder = random.Random(1), fresh("blocks")
+    values = ["", "x", "a,b", "a\nb", 'say "hi"', "\n", "two\r\nlines", '"', ",\n,", '\n"\n']
+    rows = [[str(i), *(draw.choice(values) for _ in range(5))] for i in range(400)]
+    text = io.StringIO()
+    csv.writer(text, lineterminator="\n").writerows([["id", *"abcde"], *rows])
+    _write(os.path.join(folder, "a.csv"), text.getvalue())
+    _write(os.path.join(folder, "b.csv"), "id,a,b,c,d,e\n")
+    settings = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        headers, records = csv_io.read_records(spark, folder)
+        assert spark.read.option("lineSep", "\n").text(folder).rdd.getNumPartitions() > 5
+        assert csv_io.header_names(headers) == ["id", *"abcde"]
+        found = [r[0] for r in records.select(csv_io.split_fields(F.col("record"))).collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted(found, key=lambda fields: int(fields[0])) == [[value or None for value in row] for row in rows]
+
+
+def test_a_stray_quote_costs_only_its_record(spark):
+    folder = fresh("stray")
+    # Made-up records for the test; the second, third and last hold quotes that belong to no field.
+    _write(os.path.join(folder, "a.csv"), 'k,v,w\n1,"a,b",x\n2,5" pipe,y\n3,"open,z\n4,"u"v,q\n5,"two\nlines",r\n6,,"last\n')
+    found = sorted(map(tuple, csv_io.read_csv_inferred(spark, folder).collect()))
+    assert found == [(1, "a,b", "x"), (2, '5" pipe', "y"), (3, '"open', "z"), (4, '"u"v', "q"),
+                     (5, "two\nlines", "r"), (6, None, '"last')]
+
+
+def test_columns_are_found_by_name(spark):
+    schema = T.StructType().add("n", "integer").add("s", "string")
+    for header, line in (("n,s", "1,x"), ("s,n", "x,1")):
+        folder = fresh("names")
+        _write(os.path.join(folder, "a.csv"), f"{header}\n{line}\n")
+        headers, records = csv_io.read_records(spark, folder)
+        assert csv_io.ingest_csv(records, schema, csv_io.header_names(headers)).first()[:2] == (1, "x")
+    with pytest.raises(ValueError, match="declared columns"):
+        csv_io.ingest_csv(records, schema, ["s", "other"])
+    _write(os.path.join(folder, "b.csv"), "n,s\n")
+    with pytest.raises(ValueError, match="different headers"):
+        csv_io.read_csv_inferred(spark, folder)
+
+
 def test_training_table_from_original_exports(spark, tables_small):
     names = {"accident_date": "Date", "accident_time": "Time", "accident_year": "Year",
              "local_authority_district": "Local_Authority_(District)",
@@ -115,10 +165,12 @@ def test_training_table_from_original_exports(spark, tables_small):
 
 def test_inferred_read(spark):
     folder = fresh("inferred")
-    _write(os.path.join(folder, "a.csv"), "x,y,z\n1,2.5,NA\n2,,b\n")
+    _write(os.path.join(folder, "a.csv"), "x,y,z,big,flag,day,at,none\n1,2.5,NA,3,true,2020-02-01,2020-02-01,\n"
+           "2,,b,30000000000,FALSE,2020-02-29,2020-02-01 17:42:00,\n3,7\n")
     df = csv_io.read_csv_inferred(spark, folder)
-    assert [f.dataType.typeName() for f in df.schema.fields] == ["integer", "double", "string"]
-    assert df.count() == 2
+    assert [f.dataType.typeName() for f in df.schema.fields] == [
+        "integer", "double", "string", "long", "boolean", "date", "timestamp", "string"]
+    assert df.count() == 3
 
 
 def _message(seq, received, key, severity="Slight", latitude="51.5"):
