@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadprep.llm import mixing, packing, quality, simhash, suffix_dedup, token_counts, toxicity, window_dedup
+from roadprep.llm import line_cleaning, mixing, packing, quality, simhash, suffix_dedup, token_counts, toxicity, window_dedup
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -48,6 +48,13 @@ def documents_without_earlier_strings(spark: SparkSession, tables: str) -> DataF
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def documents_by_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents are worth keeping once menus, notices and debris are cut from them, line by line."""
+    return line_cleaning.clean_lines(_table(spark, tables, "documents")).drop("text").select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "n_lines", "n_lines_removed", "n_words_removed")
+
+
 #: Wanted shares of tokens of the content domains.
 CONTENT_TARGETS = {"standard": 0.985, "low quality": 0.01, "toxic": 0.005}
 
