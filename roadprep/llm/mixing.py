@@ -8,6 +8,7 @@ DataFrame operations.
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,23 @@ TERMS = 1_000
 SYMBOLS = "!#$%&*+<=>@^|~"
 _SPLIT_OFF = "\t\n\r\v\f.,;:?\"'()[]{}-_/\\" + SYMBOLS
 
-ROUNDS, SETTLED = 25, 2e-4
+#: Score from which on a term tells domains apart; those below mostly follow the length of texts.
+TELLING = 25.0
+
+#: How many times more common a term must be in a domain than in any other to be typical of it.
+TYPICAL = 5.0
+
+#: Most rounds of the fit, and the missed share of all tokens at which it has settled.
+ROUNDS, SETTLED = 100, 2e-4
+
+#: Missed share of all tokens from which on the caller is warned.
+MISSED = 2e-3
+
+#: Rounds after which the rates are stored, and a total that brought no progress is lowered.
+KEPT_ROUNDS = 8
+
+#: Factor by which a total that cannot be reached is lowered.
+LOWERED = 0.97
 
 
 def mixing_rates(documents: DataFrame, labels: DataFrame, targets: Mapping[str, float],
@@ -33,9 +50,10 @@ def mixing_rates(documents: DataFrame, labels: DataFrame, targets: Mapping[str,
     ``labels`` has doc_id and domain for some documents. ``targets`` gives the wanted share
     of tokens of each domain; domains that are not named or have no labelled document
     are left out of both. ``total_tokens`` defaults to the most that can be
-    drawn without going over ``max_rate``. The rates, between 0 and
+    drawn without going over ``max_rate`` or missing a target. The rates, between 0 and
     ``max_rate``, minimise the squared distance between expected domain totals and
-    targets, by projected gradient steps from a rate of ``max_rate`` for all.
+    targets, by projected gradient steps from a rate of ``max_rate`` for all. A warning
+    tells if they stay away from the targets by more than ``MISSED``.
 
     With a ``leading`` domain the total is that of which this domain, drawn at
     ``max_rate``, is the wanted share. The other targets are then upper limits: a domain
@@ -50,13 +68,13 @@ def mixing_rates(documents: DataFrame, labels: DataFrame, targets: Mapping[str,
     memberships, domains = domain_memberships(documents, labels, targets, leading)
     likely = [F.col(f"likely_{number}") for number in range(len(domains))]
     if leading is None or leading in domains:
-        rate = fit_rates(memberships, likely, [targets[name] for name in domains], max_rate, total_tokens,
-                         None if leading is None else domains.index(leading))
+        rated = fit_rates(memberships, likely, [targets[name] for name in domains], max_rate, total_tokens,
+                          None if leading is None else domains.index(leading))
     else:
-        rate = F.lit(float(max_rate))
+        rated = memberships.withColumn("rate", F.lit(float(max_rate)))
     pairs = [item for name, column in zip(domains, likely) for item in (F.lit(name), column)]
     likelihoods = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,double>")
-    return memberships.select("doc_id", "tokens", likelihoods.alias("likelihoods"), rate.alias("rate"))
+    return rated.select("doc_id", "tokens", likelihoods.alias("likelihoods"), "rate")
 
 
 def draw_documents(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
@@ -113,16 +131,30 @@ def domain_memberships(documents: DataFrame, labels: DataFrame, targets: Mapping
                  for number, name in enumerate(domains))
     chosen = (sample.select("label", F.explode("terms").alias("term")).groupBy("term")
               .agg(F.count("*").alias("every"), *counts)
+              .where(excess / F.col("every") * total >= TELLING)
               .orderBy((excess / F.col("every")).desc(), "term").limit(TERMS).collect())
+    found_in = {row["term"]: [row[f"in_{number}"] for number in range(len(domains))] for row in chosen}
+    # A term of its own for each domain: that a text has any of the terms which are typical of it.
+    marks = [[term for term, found in found_in.items() if _typical(found, list(map(sizes.get, domains)), number)]
+             for number in range(len(domains))]
+    # Terms that are merely a little more common somewhere follow the language and length of texts.
+    found_in = {term: found for term, found in found_in.items() if any(term in some for some in marks)}
+    any_mark = [F.arrays_overlap("terms", F.array(*map(F.lit, some)).cast("array<string>")) for some in marks]
+    with_marks = sample.select("label", *(column.alias(f"any_{number}") for number, column in enumerate(any_mark)))
+    marked = with_marks.agg(*(F.count_if(F.col(f"any_{mark}") & (F.col("label") == name)).alias(f"{mark}_{number}")
+                              for mark in range(len(domains)) for number, name in enumerate(domains))).first()
+    for mark in range(len(domains)):
+        found_in[f"any {mark}"] = [marked[f"{mark}_{number}"] for number in range(len(domains))]
     rows, start = [], [math.log(sizes[name] / total) for name in domains]
-    for row in chosen:
-        shares = [(row[f"in_{number}"] + 0.5) / (sizes[name] + 1) for number, name in enumerate(domains)]
+    for term, found_of in found_in.items():
+        shares = [(count + 0.5) / (sizes[name] + 1) for count, name in zip(found_of, domains)]
         start = [value + math.log(1 - share) for value, share in zip(start, shares)]
-        rows.append((row["term"], *(math.log(share / (1 - share)) for share in shares)))
+        rows.append((term, *(math.log(share / (1 - share)) for share in shares)))
     names = [f"weight_{number}" for number in range(len(domains))]
     weights = documents.sparkSession.createDataFrame(rows, ", ".join(["term string", *(f"{x} double" for x in names)]))
-    known = F.array(*(F.lit(row[0]) for row in rows))
-    sums = (found.select("doc_id", "tokens", F.explode_outer(F.array_intersect("terms", known)).alias("term"))
+    known = F.array(*map(F.lit, found_in))
+    extra = F.array_compact(F.array(*(F.when(column, f"any {mark}") for mark, column in enumerate(any_mark))))
+    sums = (found.select("doc_id", "tokens", F.explode_outer(F.concat(F.array_intersect("terms", known), extra)).alias("term"))
             .join(F.broadcast(weights), "term", "left").groupBy("doc_id")
             .agg(F.max("tokens").alias("tokens"),
                  *((F.coalesce(F.sum(name), F.lit(0.0)) + value).alias(name) for name, value in zip(names, start))))
@@ -133,39 +165,58 @@ def domain_memberships(documents: DataFrame, labels: DataFrame, targets: Mapping
                                                         for number, part in enumerate(odds)))), domains
 
 
+def _typical(found: list[int], sizes: list[int], number: int) -> bool:
+    """Whether a term found so often in each domain's documents is far more common in one of them."""
+    shares = [(count + 0.5) / (size + 1) for count, size in zip(found, sizes)]
+    return all(shares[number] >= TYPICAL * share for other, share in enumerate(shares) if other != number)
+
+
 def fit_rates(memberships: DataFrame, likely: list[Column], weights: list[float], max_rate: float,
-              total_tokens: float | None = None, leading: int | None = None) -> Column:
-    """Rate of each row as an expression of its memberships.
-
-    Each round sums the expected tokens of the domains over all documents, and moves
-    every rate against the gradient: by the domains' excess, relative to what they
-    hold, in proportion to the document's membership. Rates that leave the allowed
-    range return to its edge. No domain is asked for more than it holds: a scarce one
-    would otherwise raise the rates of all documents that resemble it a little.
+              total_tokens: float | None = None, leading: int | None = None) -> DataFrame:
+    """The memberships with the rate of each row.
+
+    Rates start at ``max_rate``. Each round sums the expected tokens of the domains over all
+    documents and moves every rate against the gradient: by the domains' excess, relative
+    to what they hold, in proportion to the document's membership. Rates that leave the
+    allowed range return to its edge. No domain is asked for more than it holds: a scarce
+    one would otherwise raise the rates of all documents that resemble it a little.
+
+    A total that the memberships cannot give without missing a target is lowered step by
+    step; one that the caller gave stays, and a warning tells by how much a target is missed.
     """
-    rate = F.lit(float(max_rate))
+    top = F.lit(float(max_rate))
+    table = memberships.withColumn("rate", top)
     if not likely:
-        return rate
-    held = _totals(memberships, likely, rate)
-    whole = sum(weights)
-    weights = [weight / whole for weight in weights]
+        return table
+    held = _totals(table, likely, top)
+    weights = [weight / sum(weights) for weight in weights]
+    given = bool(total_tokens) or leading is not None
     if leading is not None:
         total_tokens = held[leading] / weights[leading]
-    elif not total_tokens:
+    elif not given:
         total_tokens = min(amount / weight for amount, weight in zip(held, weights))
     if not total_tokens:
-        return rate
-    goals = [min(amount, total_tokens * weight) for amount, weight in zip(held, weights)]
-    now = held
-    for _ in range(ROUNDS):
-        steps = [max_rate * (amount - goal) / (most or 1.0) for amount, goal, most in zip(now, goals, held)]
-        change = sum((part * step for part, step in zip(likely, steps)), F.lit(0.0))
-        rate = F.least(F.lit(float(max_rate)), F.greatest(F.lit(0.0), rate - change))
-        before, now = now, _totals(memberships, likely, rate)
-        if max(abs(a - b) for a, b in zip(before, now)) <= SETTLED * total_tokens:
+        return table
+    now, rate, before = held, F.col("rate"), math.inf
+    for number in range(1, ROUNDS + 1):
+        gaps = [amount - min(most, total_tokens * weight) for amount, most, weight in zip(now, held, weights)]
+        miss = max(map(abs, gaps)) / total_tokens
+        if miss <= SETTLED:
             break
-    return rate
-
-
-def _totals(memberships: DataFrame, likely: list[Column], rate: Column) -> list[float]:
-    return [amount or 0.0 for amount in memberships.agg(*(F.sum(F.col("tokens") * rate * part) for part in likely)).first()]
+        change = sum((part * (max_rate * gap / (most or 1.0)) for part, gap, most in zip(likely, gaps, held)), F.lit(0.0))
+        rate = F.least(top, F.greatest(F.lit(0.0), rate - change))
+        if number % KEPT_ROUNDS == 0:
+            table, rate = checkpoint(table.withColumn("rate", rate)), F.col("rate")
+            if miss > before / 2:
+                if given:
+                    break
+                total_tokens *= LOWERED
+            before = miss
+        now = _totals(table, likely, rate)
+    if miss > MISSED and leading is None:
+        warnings.warn(f"the documents miss a target share by {miss:.4f} of {total_tokens:.0f} tokens", stacklevel=2)
+    return table.withColumn("rate", rate)
+
+
+def _totals(table: DataFrame, likely: list[Column], rate: Column) -> list[float]:
+    return [amount or 0.0 for amount in table.agg(*(F.sum(F.col("tokens") * rate * part) for part in likely)).first()]

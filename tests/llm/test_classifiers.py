@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from roadprep.llm import mixing, quality, toxicity
 from tests.llm.odd_rows import documents, odd_texts, sentences
@@ -97,6 +98,26 @@ def test_mixing_reaches_targets(spark):
     assert len(kept) < 242 and np.mean([i in kept for i, _, toxic in labels if not toxic]) > 0.95
 
 
+def test_rates_equal_a_plain_least_squares_fit(spark):
+    random_ = np.random.default_rng(4)
+    likely = random_.dirichlet([0.2, 0.2, 0.2], 300)
+    tokens = random_.integers(1, 900, 300)
+    rows = [(i, int(n), *map(float, part)) for i, (n, part) in enumerate(zip(tokens, likely))]
+    table = spark.createDataFrame(rows, "doc_id long, tokens long, likely_0 double, likely_1 double, likely_2 double")
+    columns, weights = [F.col(f"likely_{i}") for i in range(3)], np.array([0.6, 0.3, 0.1])
+    total = 0.5 * tokens.sum()
+    found = {r.doc_id: r.rate for r in mixing.fit_rates(table, columns, list(weights), 1.0, total).collect()}
+    totals = (tokens * [found[i] for i in range(300)]) @ likely
+    rates = np.ones(300)
+    for _ in range(20_000):
+        gaps = (tokens * rates) @ likely - total * weights
+        rates = np.clip(rates - likely @ gaps / tokens.sum(), 0, 1)
+    assert np.abs((tokens * rates) @ likely - total * weights).max() < 1e-3 * total
+    assert np.abs(totals - total * weights).max() < 1e-3 * total
+    with pytest.warns(UserWarning, match="miss a target"):
+        mixing.fit_rates(table, columns, [0.001, 0.001, 0.998], 1.0, float(tokens.sum()))
+
+
 def test_mixing_without_labels(spark):
     none = spark.createDataFrame([], "doc_id long, domain string")
     table = documents(spark, odd_texts())
