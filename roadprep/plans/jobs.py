@@ -9,14 +9,14 @@ under the session's checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadprep.functions import col, data_type, date_from_text, decimal_number, normalized_text
 from roadprep.operators import clean as cl
-from roadprep.operators import encode, features, outliers, profile, sample, summarize, upsert
+from roadprep.operators import drift, encode, features, nearby, outliers, profile, sample, series, summarize, upsert, weights
 from roadprep.operators.features import date_source, day_part, high_risk, hour_source
-from roadprep.plans import predict
+from roadprep.plans import fences, predict
 from roadprep.plans.clean import clean_accidents as run_cleaning
 from roadprep.plans.clean import clean_uncapped, cleaning_audit_only
 from roadprep.plans.clean import null_counts_after_clean as count_nulls_after_clean
@@ -25,9 +25,9 @@ from roadprep.plans.ingest import ingest_accident_files
 from roadprep.plans.prepare import balanced_clean_rows, prepare_training_table as run_job
 from roadprep.plans.reduce import reduce_accidents as run_reduction
 from roadprep.plans.reports import save_reports
-from roadprep.preset import ACCIDENTS, EXPORTED_ACCIDENTS, IS_WEEKEND, TIME_PERIOD, AccidentPreset
-from roadprep.session import Workspace, replace_output, scratch_path, stage
-from roadprep.streaming.feed import arrival_day, table_exists
+from roadprep.preset import ACCIDENTS, DATE_STD, EXPORTED_ACCIDENTS, IS_WEEKEND, TIME_PERIOD, AccidentPreset
+from roadprep.session import Workspace, latest_version, replace_output, scratch_path, stage, write_version
+from roadprep.streaming.feed import arrival_day
 from roadprep.sources import csv as csv_io
 from roadprep.sources.tables import CSV_FILES, FEED, RECORDS, read_table
 
@@ -455,14 +455,13 @@ def merge_feed_into_accidents(spark: SparkSession, tables: str, output: str | No
     """Upsert the feed into the stored accident table by key.
 
     The stored table is the one an earlier run left at ``output``; the first run
-    starts from the raw records.
+    starts from the raw records. A run that stops leaves the stored table as it was.
     """
     target = output or scratch_path(spark, "accidents_current")
-    stored = spark.read.parquet(target) if table_exists(spark, target) else records(spark, tables)
-    with Workspace(spark) as workspace:
-        merged = workspace.stage(upsert.merge_latest(stored, upsert.latest_per_key(feed(spark, tables))), "merged")
-        replace_output(merged.write, merged, target)
-    return spark.read.parquet(target).drop(upsert.UPDATED_SEQ)
+    stored = latest_version(spark, target)
+    merged = upsert.merge_latest(records(spark, tables) if stored is None else stored,
+                                 upsert.latest_per_key(feed(spark, tables)))
+    return write_version(merged, target).drop(upsert.UPDATED_SEQ)
 
 
 def predict_severity(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -509,3 +508,65 @@ def accident_hotspots(spark: SparkSession, tables: str) -> DataFrame:
              .agg(F.count("*").alias("n_accidents"), F.count_if(F.col("worst") == 2).alias("n_fatal"),
                   F.count_if(F.col("worst") == 1).alias("n_serious")))
     return summarize.with_neighbours(cells, "n_accidents", "n_around")
+
+
+def arrival_month(received_at: Column) -> Column:
+    """First day of the UTC calendar month of an instant."""
+    return F.trunc(arrival_day(received_at), "month")
+
+
+def current_fences(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Outlier fences as of the end of each month of arrivals.
+
+    The accident records are the stock; each month of distinct messages is summed up once in
+    the folder ``output``, where later months can be added.
+    """
+    target = output or scratch_path(spark, "fences")
+    columns = list(P.capped_columns)
+    stock = records(spark, tables).select(*columns, F.lit(None).cast("date").alias("month"))
+    messages = feed(spark, tables).dropDuplicates(["feed_seq"]).select(*columns, arrival_month(F.col("received_at")).alias("month"))
+    fences.add_months(stock.unionByName(messages), F.col("month"), target)
+    return fences.fences_by_month(spark, target)
+
+
+def feed_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each month's messages differ from the stored accidents, column by column."""
+    text = {name: normalized_text(col(name)) for name in (*P.category_columns, P.label)}
+    numbers = {name: col(name) for name in P.capped_columns}
+    return drift.value_drift(records(spark, tables), feed(spark, tables).dropDuplicates(["feed_seq"]),
+                             arrival_month(F.col("received_at")), text | numbers)
+
+
+def balancing_weights(spark: SparkSession, tables: str) -> DataFrame:
+    """Weights that balance the severity classes while road types and times of day keep their shares."""
+    df = records(spark, tables)
+    labelled = df.withColumn(P.label, normalized_text(col(P.label))).where(col(P.label).isin(*P.classes))
+    road_type = F.coalesce(normalized_text(col(P.road_type)), F.lit("unknown"))
+    return weights.balancing_weights(labelled, P.label, {P.road_type: road_type, TIME_PERIOD: day_part(hour_source(df))})
+
+
+def reporting_breaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Months in which a police force's accident numbers changed level for good."""
+    df = records(spark, tables)
+    month = F.trunc(date_from_text(col(P.date), data_type(df, P.date)), "month")
+    counts = (df.select(F.trim("police_force").alias("police_force"), month.alias("month"), col(P.key)).dropna()
+              .groupBy("police_force", "month").agg(F.count_distinct(col(P.key)).alias("n")))
+    return series.level_runs(counts, "police_force").withColumnsRenamed({"n": "n_accidents", "mean": "monthly_mean"})
+
+
+def earlier_accidents_nearby(spark: SparkSession, tables: str) -> DataFrame:
+    """Each accident report with the accidents within a kilometre in the year before it."""
+    df = records(spark, tables)
+    names = {"key": P.key, "day": DATE_STD, "east": "location_easting_osgr", "north": "location_northing_osgr"}
+    severe = F.coalesce(sample.label_of(df).isin("serious", "fatal"), F.lit(False))
+    reports = (cl.parse_date(df).select(*(col(name).alias(own) for own, name in names.items()), severe.alias("severe")).dropna()
+               .groupBy(*names).agg(F.max("severe").alias("severe")))
+    return nearby.earlier_nearby(stage(reports, "accident_reports")).withColumnsRenamed(names)
+
+
+def accident_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Stretches and areas of any shape where accidents lie close together."""
+    df = records(spark, tables)
+    return nearby.dense_clusters(df.select(
+        col(P.key).alias("key"), F.col("location_easting_osgr").alias("east"), F.col("location_northing_osgr").alias("north"),
+        F.coalesce(sample.label_of(df) == "fatal", F.lit(False)).alias("fatal")).dropna())

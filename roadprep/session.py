@@ -130,3 +130,27 @@ def replace_output(writer: DataFrameWriter, df: DataFrame, path: str, fmt: str =
     """Write ``df`` with ``writer`` (its configured DataFrameWriter) over ``path``, whole."""
     claim_output(df.sparkSession, path)
     writer.mode("overwrite").format(fmt).save(path)
+
+
+def latest_version(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table that the last :func:`write_version` to ``path`` committed, or None."""
+    fs, log = _filesystem(spark, f"{path}/_committed")
+    names = sorted(status.getPath().getName() for status in fs.listStatus(log)) if fs.exists(log) else []
+    return spark.read.parquet(f"{path}/{names[-1]}") if names else None
+
+
+def write_version(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the new version of the table at ``path`` and return it.
+
+    Each version has a folder of its own; an empty file of the same name then commits it. A
+    write that stops leaves the version before it current, and ``df`` may read that one.
+    Earlier versions stay until the owner of the folder removes them. One job at a time may
+    write.
+    """
+    spark = df.sparkSession
+    fs, log = _filesystem(spark, f"{path}/_committed")
+    done = len(fs.listStatus(log)) if fs.exists(log) else 0
+    name = f"{done + 1:08d}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(f"{path}/{name}")
+    fs.create(spark._jvm.org.apache.hadoop.fs.Path(log, name), False).close()
+    return spark.read.parquet(f"{path}/{name}")
