@@ -1,10 +1,10 @@
-"""Level changes in series of monthly counts."""
+"""Level changes and sudden months in series of monthly counts."""
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -51,3 +51,24 @@ def best_cuts(values: np.ndarray) -> list[int]:
     while starts[0]:
         starts.insert(0, int(begin[starts[0]]))
     return starts[:-1]
+
+
+def sudden_months(counts: DataFrame, key: str, threshold: float = 1.5) -> DataFrame:
+    """Months in which a key has far more or fewer than in the 12 months before.
+
+    ``counts`` has the key, month (its first day) and n; other months are 0. A month is judged
+    once the key has been seen for 12 months and any key has a count in a later month, so a
+    key that falls silent is judged too. Square roots of counts vary about alike at any
+    level, so ``threshold`` bounds the difference of those of n and of the mean before.
+    Returns the key, month, n, expected (that mean) and alarm, 'jump' or 'drop'.
+    """
+    last = counts.agg(F.max("month")).first()[0]
+    seen = (counts.groupBy(key).agg(F.min("month").alias("first"))
+            .where(F.col("first") < F.lit(last).cast("date"))
+            .select(key, "first", F.explode(F.sequence("first", F.add_months(F.lit(last).cast("date"), -1), F.expr("interval 1 month")))
+                    .alias("month")))
+    before = Window.partitionBy(key).orderBy("month").rowsBetween(-12, -1)
+    judged = (seen.join(counts.select(key, "month", "n"), [key, "month"], "left").fillna(0, ["n"])
+              .withColumn("expected", F.sum("n").over(before) / 12).where(F.col("month") >= F.add_months("first", 12)))
+    return (judged.where(F.abs(F.sqrt("n") - F.sqrt("expected")) > threshold)
+            .select(key, "month", "n", "expected", F.when(F.col("n") < F.col("expected"), "drop").otherwise("jump").alias("alarm")))

@@ -29,7 +29,7 @@ from roadprep.preset import ACCIDENTS, DATE_STD, EXPORTED_ACCIDENTS, IS_WEEKEND,
 from roadprep.session import Workspace, latest_version, replace_output, scratch_path, stage, write_version
 from roadprep.streaming.feed import arrival_day
 from roadprep.sources import csv as csv_io
-from roadprep.sources.tables import CSV_FILES, FEED, RECORDS, read_table
+from roadprep.sources.tables import ACCIDENT_COLUMNS, CSV_FILES, FEED, RECORDS, read_table, table_name
 
 P = ACCIDENTS
 
@@ -464,6 +464,30 @@ def merge_feed_into_accidents(spark: SparkSession, tables: str, output: str | No
     return write_version(merged, target).drop(upsert.UPDATED_SEQ)
 
 
+def consolidate_accidents(spark: SparkSession, tables: str, exports: str, original_exports: str,
+                          output: str | None = None, source_column: str | None = None) -> DataFrame:
+    """One current accident table from the accident file, two folders of CSV exports and the feed.
+
+    ``original_exports`` holds files under the original header, ``exports`` those under the
+    table's own names. Rows that are equal in every column count once, whichever source has
+    them; then the latest message of each key replaces its rows. The table at
+    ``output``/table is taken in as well, so files and messages may come again, and it stays
+    as it was if a run stops. Malformed records go to the quarantine of their folder.
+    """
+    target = output or scratch_path(spark, "accidents_consolidated")
+    rows = records(spark, tables).select(*ACCIDENT_COLUMNS)
+    for folder, original in ((exports, False), (original_exports, True)):
+        typed, _ = ingest_accident_files(spark, folder, f"{target}/{'original_exports' if original else 'exports'}",
+                                         source_column, own_names=original)
+        typed = typed.drop("source_file")
+        rows = rows.unionByName(typed.select(*(col(name).alias(table_name(name)) for name in typed.columns)))
+    stored = latest_version(spark, f"{target}/table")
+    if stored is not None:
+        rows = rows.unionByName(stored, allowMissingColumns=True)
+    merged = upsert.merge_latest(rows.distinct(), upsert.latest_per_key(feed(spark, tables)))
+    return write_version(merged, f"{target}/table").drop(upsert.UPDATED_SEQ)
+
+
 def predict_severity(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Severity probabilities of every distinct feed message, by a model of the accident records."""
     target = output or scratch_path(spark, "severity_model")

@@ -74,10 +74,15 @@ EXPORT_NAMES = {"Date": "accident_date", "Time": "accident_time", "Year": "accid
                 "Local_Authority_(Highway)": "local_authority_highway"}
 
 
+def table_name(name: str) -> str:
+    """The accident table's name of a column of an original export."""
+    return EXPORT_NAMES.get(name, name.lower())
+
+
 def export_schema(header: list[str]) -> T.StructType:
     """The types of an original export with this header, under its own names."""
     types = dict(ACCIDENT_FIELDS)
-    own = [EXPORT_NAMES.get(name, name.lower()) for name in header]
+    own = [table_name(name) for name in header]
     if "accident_severity" not in own:
         raise ValueError("the header lacks Accident_Severity, so no record has a label")
     if unknown := [name for name, known in zip(header, own) if known not in types]:

@@ -20,6 +20,7 @@ from roadprep.functions import col
 from roadprep.operators.encode import index_encode
 from roadprep.operators.outliers import capped, fences_as_dict
 from roadprep.operators.sample import label_of
+from roadprep.operators.series import sudden_months
 from roadprep.operators.upsert import UPDATED_AT, UPDATED_SEQ, latest_per_key, merge_latest
 from roadprep.plans.clean import standardize, valid_rows
 from roadprep.preset import ACCIDENTS, DATE_STD, TIME_STD, AccidentPreset
@@ -108,6 +109,32 @@ def run_class_counts(spark: SparkSession, landing: str, sink: str, checkpoint: s
     return spark.read.parquet(sink)
 
 
+def run_reporting_alarms(spark: SparkSession, landing: str, sink: str, checkpoint: str,
+                         files_per_batch: int | None = None) -> DataFrame:
+    """Alarms for police forces that suddenly report far more or fewer accidents than before.
+
+    Distinct messages per force and month of arrival are counted as streaming state. Each
+    batch judges all months anew from these few counts and replaces the alarms in ``sink``,
+    so a late message corrects its own month, and the result depends on neither batches nor
+    restarts.
+    """
+    messages = distinct_messages(read_feed_stream(spark, landing, files_per_batch))
+    counts = messages.groupBy(F.trim("police_force").alias("police_force"),
+                              F.trunc(arrival_day(F.col("received_at")), "month").alias("month")).agg(F.count("*").alias("n"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        alarms = sudden_months(batch, "police_force").withColumnRenamed("n", "n_messages")
+        replace_output(alarms.write, alarms, sink)
+        batch.unpersist()
+
+    query = (counts.writeStream.outputMode("complete").foreachBatch(publish)
+             .option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    _run(query)
+    return spark.read.parquet(sink)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable Parquet table."""
     if not path_exists(spark, path):

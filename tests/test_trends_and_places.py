@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from roadprep.operators import drift, nearby, series, upsert, weights
 from roadprep.plans import fences, jobs
+from roadprep.sources.tables import FEED_SCHEMA
+from roadprep.streaming.feed import run_reporting_alarms
 
 
 def test_fences_follow_months_in_any_order(spark, tmp_path):
@@ -173,3 +175,43 @@ def test_a_stopped_merge_keeps_earlier_feeds(spark, tables_small, tmp_path, monk
     merged = jobs.merge_feed_into_accidents(spark, tables_small, output)
     expected = upsert.merge_latest(jobs.records(spark, tables_small), upsert.latest_per_key(whole)).drop("updated_seq")
     assert merged.count() == expected.count() and merged.exceptAll(expected).count() == 0
+
+
+def test_alarms_follow_the_stream_through_restarts(spark, tmp_path):
+    draw, landing = np.random.default_rng(5), str(tmp_path / "landing")
+    months = [dt.date(2018 + i // 12, i % 12 + 1, 1) for i in range(30)]
+    counts = {"steady": [6] * 30, "silent": [8] * 20 + [0] * 10, "jumps": [3] * 25 + [20, *[3] * 4], "new": [0] * 22 + [9] * 8}
+    rows = [(name, month) for name, values in counts.items() for month, n in zip(months, values) for _ in range(n)]
+    order = draw.permutation(len(rows))
+    messages = [(int(seq), dt.datetime.combine(rows[seq][1], dt.time(5)), f" {rows[seq][0]}") for seq in [*order, *order[:40]]]
+    table = spark.createDataFrame(messages, "feed_seq long, received_at timestamp, police_force string")
+    table = table.select(*(F.col(f.name) if f.name in table.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in FEED_SCHEMA))
+    for part in (0, 1):
+        table.where(F.col("feed_seq") % 2 == part).repartition(3).write.mode("append").parquet(landing)
+        found = run_reporting_alarms(spark, landing, str(tmp_path / "alarms"), str(tmp_path / "state"), files_per_batch=1)
+    expected = []
+    for name, values in counts.items():
+        first = next(i for i, n in enumerate(values) if n)
+        for i in range(first + 12, 29):
+            mean = sum(values[i - 12:i]) / 12
+            if abs(values[i] ** 0.5 - mean ** 0.5) > 1.5:
+                expected.append((name, months[i], values[i], mean, "drop" if values[i] < mean else "jump"))
+    assert {row[0] for row in expected} == {"silent", "jumps"}
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_consolidation_takes_each_row_once(spark, tables_small, tmp_path):
+    rows = jobs.records(spark, tables_small).where("special_conditions_at_site not like '%\"%'").limit(30).toPandas().convert_dtypes()
+    rows["accident_index"] = [f"new{i}" for i in range(len(rows))]
+    header = {"accident_date": "Date", "accident_time": "Time", "accident_year": "Year", "local_authority_district":
+              "Local_Authority_(District)", "local_authority_highway": "Local_Authority_(Highway)"}
+    for folder, names, part in (("own", {}, rows[:20]), ("original", header, rows[10:])):
+        (tmp_path / folder).mkdir()
+        part.rename(columns=lambda name: names.get(name, name.title() if names else name)).to_csv(tmp_path / folder / "a.csv", index=False)
+    arguments = (spark, tables_small, str(tmp_path / "own"), str(tmp_path / "original"), str(tmp_path / "out"))
+    first = jobs.consolidate_accidents(*arguments)
+    known = jobs.merge_feed_into_accidents(spark, tables_small).distinct()
+    assert first.where("accident_index like 'new%'").count() == 30
+    assert first.count() == known.count() + 30 and first.distinct().count() == first.count()
+    again = jobs.consolidate_accidents(*arguments)
+    assert again.exceptAll(first).count() == 0 and again.count() == first.count()
