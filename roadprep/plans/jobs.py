@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roadprep.functions import col, data_type, date_from_text, decimal_number, normalized_text
 from roadprep.operators import clean as cl
-from roadprep.operators import drift, encode, features, nearby, outliers, profile, sample, series, summarize, upsert, weights
+from roadprep.operators import drift, encode, features, linkage, nearby, outliers, profile, sample, series, summarize, upsert, weights
 from roadprep.operators.features import date_source, day_part, high_risk, hour_source
 from roadprep.plans import fences, predict
 from roadprep.plans.clean import clean_accidents as run_cleaning
@@ -594,3 +594,15 @@ def accident_clusters(spark: SparkSession, tables: str) -> DataFrame:
     return nearby.dense_clusters(df.select(
         col(P.key).alias("key"), F.col("location_easting_osgr").alias("east"), F.col("location_northing_osgr").alias("north"),
         F.coalesce(sample.label_of(df) == "fatal", F.lit(False)).alias("fatal")).dropna())
+
+
+def link_reports_without_key(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored accident that each feed message probably describes, whatever key it carries."""
+    df = records(spark, tables)
+    text = ("local_authority_district", "first_road_class", "junction_detail", P.road_type, P.light, P.weather, P.surface, P.label)
+    compared = {"day": date_from_text(col(P.date), data_type(df, P.date)),
+                "place": F.concat(F.col("location_easting_osgr"), F.lit(" "), F.col("location_northing_osgr")),
+                "hour": hour_source(df), P.vehicles: col(P.vehicles), P.casualties: col(P.casualties),
+                "first_road_number": col("first_road_number")} | {name: normalized_text(col(name)) for name in text}
+    return linkage.link_records(feed(spark, tables).dropDuplicates(["feed_seq"]), df, "feed_seq", P.key, compared,
+                                [("day", "local_authority_district"), ("place",)])

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from roadprep.operators import drift, nearby, series, upsert, weights
+from roadprep.operators import drift, linkage, nearby, series, upsert, weights
 from roadprep.plans import fences, jobs
 from roadprep.sources.tables import FEED_SCHEMA
 from roadprep.streaming.feed import run_reporting_alarms
@@ -215,3 +215,33 @@ def test_consolidation_takes_each_row_once(spark, tables_small, tmp_path):
     assert first.count() == known.count() + 30 and first.distinct().count() == first.count()
     again = jobs.consolidate_accidents(*arguments)
     assert again.exceptAll(first).count() == 0 and again.count() == first.count()
+
+
+def test_records_are_linked_without_their_keys(spark):
+    draw, values = random.Random(8), [*"abcdefgh"]
+    schema = "id string, day int, town string, " + ", ".join(f"{name} int" for name in values)
+
+    def record(name):
+        return (name, draw.randint(1, 12), draw.choice("xyz"), *(draw.randint(1, 12) for _ in values))
+
+    # Made-up records for the test; few days and towns, so that many others share both.
+    stored, again = [record(f"k{i}") for i in range(400)], []
+    for i, row in enumerate(stored[:150]):
+        changed = list(row)
+        for place in draw.sample(range(3, 11), 2):
+            changed[place] = draw.choice([None, 13])
+        again.append((f"n{i}", *changed[1:]))
+    new = spark.createDataFrame(again + [record(f"f{i}") for i in range(150)], schema).withColumnRenamed("id", "message")
+    compared = {name: F.col(name) for name in ("day", "town", *values)}
+
+    def linked(rows):
+        found = linkage.link_records(new, spark.createDataFrame(rows, schema), "message", "id", compared, [("day", "town"), ("day", "a", "b")])
+        return {r.message: (r.id, r.match_probability) for r in found.collect()}
+
+    links = linked([*stored, *stored[:30], (None, *stored[0][1:])])
+    assert all(0.5 < chance <= 1 for _, chance in links.values())
+    right = sum(links.get(f"n{i}", ("",))[0] == f"k{i}" for i in range(150))
+    assert right > 130 and right > 0.9 * len(links)
+    renamed = linked([(f"other {row[0]}", *row[1:]) for row in stored])
+    assert {message: f"other {key}" for message, (key, _) in links.items()} == {message: key for message, (key, _) in renamed.items()}
+    assert linked([(f"k{i}", 99, *stored[0][2:]) for i in range(3)]) == {}
