@@ -347,3 +347,35 @@ SEVERITY_INFORMATION_SQL = (
     "sum(k / n * log2(k * n / (kv * ks))) AS information, any_value(n) AS n FROM p GROUP BY column_name) "
     "SELECT column_name, n_values::BIGINT AS n_values, information::DOUBLE AS information, (information - (n_values - 1) * "
     "((SELECT count(DISTINCT s) FROM c) - 1) / (2 * n * ln(2)))::DOUBLE AS excess FROM i")
+
+
+# Rows of (column_name, value) for the columns whose drift is measured; NULL and NaN are values too.
+_CELLS = """unnest([
+    {'column_name': 'road_type', 'value': lower(trim(road_type, ' '))},
+    {'column_name': 'weather_conditions', 'value': lower(trim(weather_conditions, ' '))},
+    {'column_name': 'road_surface_conditions', 'value': lower(trim(road_surface_conditions, ' '))},
+    {'column_name': 'light_conditions', 'value': lower(trim(light_conditions, ' '))},
+    {'column_name': 'urban_or_rural_area', 'value': lower(trim(urban_or_rural_area, ' '))},
+    {'column_name': 'accident_severity', 'value': lower(trim(accident_severity, ' '))},
+    {'column_name': 'speed_limit', 'value': speed_limit::varchar},
+    {'column_name': 'number_of_vehicles', 'value': number_of_vehicles::varchar},
+    {'column_name': 'number_of_casualties', 'value': number_of_casualties::varchar}], recursive := true)"""
+
+FEED_DRIFT_SQL = f"""
+WITH old AS (SELECT column_name, value, count(*) / (SELECT count(*) FROM accident_records) AS p
+             FROM (SELECT {_CELLS} FROM accident_records) GROUP BY ALL),
+new AS (SELECT month, column_name, value, count(*) AS n
+        FROM (SELECT date_trunc('month', received_at AT TIME ZONE 'UTC')::date AS month, {_CELLS}
+              FROM (SELECT DISTINCT ON (feed_seq) * FROM accident_feed)) GROUP BY ALL),
+months AS (SELECT month, column_name, sum(n)::bigint AS n_messages FROM new GROUP BY ALL),
+shares AS (
+    SELECT month, column_name, n_messages, coalesce(old.p, 0) AS p, 0 AS q, 0 AS n, value
+    FROM months JOIN old USING (column_name)
+    UNION ALL
+    SELECT month, column_name, n_messages, 0, n / n_messages, n, value FROM months JOIN new USING (month, column_name)),
+merged AS (SELECT month, column_name, n_messages, value, sum(p) AS p, sum(q) AS q, sum(n) AS n FROM shares GROUP BY ALL)
+SELECT month, column_name, n_messages, sum(CASE WHEN p = 0 THEN n ELSE 0 END)::bigint AS n_unseen,
+       sum(CASE WHEN p > 0 THEN p * log2(2 * p / (p + q)) ELSE 0 END
+           + CASE WHEN q > 0 THEN q * log2(2 * q / (p + q)) ELSE 0 END) / 2 AS divergence
+FROM merged GROUP BY ALL
+"""

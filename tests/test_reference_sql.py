@@ -53,6 +53,7 @@ CASES = [
     (jobs.feed_latest_version, sql.FEED_LATEST_VERSION_SQL),
     (jobs.merge_feed_into_accidents, sql.MERGE_FEED_INTO_ACCIDENTS_SQL),
     (jobs.feed_arrival_delay, sql.FEED_ARRIVAL_DELAY_SQL),
+    (jobs.feed_drift, sql.FEED_DRIFT_SQL),
     (jobs.table_shape, sql.TABLE_SHAPE_SQL),
     (jobs.null_counts, sql.NULL_COUNTS_SQL),
     (jobs.total_nulls, sql.TOTAL_NULLS_SQL),
@@ -64,7 +65,8 @@ CASES = [
 ]
 
 # Means are rounded to 2 places, and the two engines may round a half differently; logarithms may differ in the last digits.
-TOLERANT = {"group_summary": 0.011, "top_groups": 0.011, "severity_information": 1e-9}
+TOLERANT = {"group_summary": 0.011, "top_groups": 0.011, "severity_information": 1e-9,
+            "feed_drift": 2e-6}
 
 
 @pytest.mark.parametrize("job,query", CASES, ids=[c[0].__name__ for c in CASES])
