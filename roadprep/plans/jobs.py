@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from roadprep.functions import col, data_type, date_from_text, decimal_number, normalized_text
 from roadprep.operators import clean as cl
-from roadprep.operators import drift, encode, features, linkage, nearby, outliers, profile, sample, series, summarize, upsert, weights
+from roadprep.operators import (dependencies, drift, encode, features, linkage, nearby, outliers, profile, sample, series,
+                                summarize, upsert, weights)
 from roadprep.operators.features import date_source, day_part, high_risk, hour_source
 from roadprep.plans import fences, predict
 from roadprep.plans.clean import clean_accidents as run_cleaning
@@ -495,6 +496,11 @@ def predict_severity(spark: SparkSession, tables: str, output: str | None = None
     return predict.predict_severity(feed(spark, tables).dropDuplicates(["feed_seq"]), target)
 
 
+def severity_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    """How well severity is predicted year by year, by models of the accidents before it."""
+    return predict.backtest_severity(records(spark, tables))
+
+
 # More questions about the records.
 
 def force_year_trend(spark: SparkSession, tables: str) -> DataFrame:
@@ -520,6 +526,11 @@ def severity_information(spark: SparkSession, tables: str) -> DataFrame:
     return summarize.label_information(df.where(col(P.label).isNotNull()), P.label)
 
 
+def column_dependencies(spark: SparkSession, tables: str) -> DataFrame:
+    """Columns that follow from one or two others, as evidence for dropping them from the training table."""
+    return dependencies.determined_columns(records(spark, tables), P.key)
+
+
 def accident_hotspots(spark: SparkSession, tables: str) -> DataFrame:
     """Accidents per square kilometre by severity, with those in the squares around."""
     df = records(spark, tables)
