@@ -101,3 +101,28 @@ def test_top_inner_products(spark, monkeypatch):
         expected += [(query, rank, i, -score) for rank, (score, i) in enumerate(scores[:5], 1)]
     assert sorted(map(tuple, found)) == sorted(expected)
     assert inner_product.top_inner_products(table.limit(0), table.limit(0), 5).count() == 0
+
+    repeated = spark.createDataFrame([(20, [1, 0]), (20, [1, 0]), (20, [0, 1])], "vec_id long, vector array<long>")
+    ranks = sorted(r["rank"] for r in inner_product.top_inner_products(repeated, table, 5).collect())
+    assert ranks == [rank for rank in range(1, 6) for _ in range(2)]
+
+
+def test_short_vectors_are_not_sent_to_queries_with_better_ones(spark, monkeypatch):
+    monkeypatch.setattr(inner_product, "BLOCK_VECTORS", 20)
+    asked, ask = [], inner_product.asked_blocks
+
+    def counted(*arguments):
+        asked.append(ask(*arguments))
+        return asked[-1]
+
+    monkeypatch.setattr(inner_product, "asked_blocks", counted)
+    random_ = np.random.default_rng(8)
+    vectors = (random_.normal(size=(640, 4)) * np.geomspace(5000, 5, 640)[:, None]).astype(int)
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(vectors)], "vec_id long, vector array<long>")
+    found = {(r.query_id, r["rank"]): r.score for r in
+             inner_product.top_inner_products(table.filter("vec_id % 20 = 0"), table, 3).collect()}
+    for query in range(0, 640, 20):
+        scores = np.sort(np.delete(vectors @ vectors[query], query))[::-1]
+        assert [found[query, rank] for rank in (1, 2, 3)] == scores[:3].tolist()
+    blocks = sum(part.select("query_block", "block", "vec_id").count() for part in asked)
+    assert blocks < 32 * 32 / 2                                   # 32 queries and 32 blocks
