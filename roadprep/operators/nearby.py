@@ -23,13 +23,16 @@ def earlier_nearby(reports: DataFrame, days: int = 365, metres: int = 1000) -> D
     ``reports`` has key, day, east, north and severe, one row per report, none of them NULL. An
     accident (key) with several such reports counts once, and as severe if one of those is.
     Adds n_earlier and n_earlier_severe. A report looks into the few cells of twice the
-    distance and the two periods that its circle and time span touch.
+    distance and the two periods that its circle and time span touch. Pairs are added up where
+    they meet; only those with an accident of several reports are brought together first.
     """
     own = ["key", "day", "east", "north"]
     period = F.floor(F.unix_date("day") / F.lit(days))
-    there = reports.select(F.col("key").alias("other"), F.col("day").alias("then"), F.col("east").alias("x"),
-                           F.col("north").alias("y"), "severe", _cell("east", 2 * metres).alias("cell_east"),
-                           _cell("north", 2 * metres).alias("cell_north"), period.alias("period"))
+    several = reports.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key", F.col("key").alias("several"))
+    there = (reports.join(several, "key", "left")
+             .select(F.col("key").alias("other"), "several", F.col("day").alias("then"), F.col("east").alias("x"),
+                     F.col("north").alias("y"), "severe", _cell("east", 2 * metres).alias("cell_east"),
+                     _cell("north", 2 * metres).alias("cell_north"), period.alias("period")))
 
     def touched(value: Column, low: int, high: int, width: int, name: str) -> Column:
         return F.explode(F.sequence(F.floor((value + low) / width), F.floor((value + high) / width))).alias(name)
@@ -37,11 +40,15 @@ def earlier_nearby(reports: DataFrame, days: int = 365, metres: int = 1000) -> D
     here = (reports.select(*own, touched(F.col("east"), -metres, metres, 2 * metres, "cell_east"))
             .select("*", touched(F.col("north"), -metres, metres, 2 * metres, "cell_north"))
             .select("*", touched(F.unix_date("day"), -days, -1, days, "period")))
+
+    def accidents(n: str) -> Column:
+        return F.when(F.col("several").isNull(), F.col(n)).otherwise(F.least(F.col(n), F.lit(1)))
+
     apart = (F.col("east") - F.col("x")) ** 2 + (F.col("north") - F.col("y")) ** 2
     counts = (here.join(there, ["cell_east", "cell_north", "period"])
               .where((apart <= metres ** 2) & F.datediff("day", "then").between(1, days) & (F.col("key") != F.col("other")))
-              .groupBy(*own, "other").agg(F.max("severe").alias("severe"))
-              .groupBy(*own).agg(F.count("*").alias("n_earlier"), F.count_if("severe").alias("n_earlier_severe")))
+              .groupBy(*own, "several").agg(F.count("*").alias("n"), F.count_if("severe").alias("n_severe"))
+              .groupBy(*own).agg(F.sum(accidents("n")).alias("n_earlier"), F.sum(accidents("n_severe")).alias("n_earlier_severe")))
     return reports.select(*own).join(counts, own, "left").fillna(0, ["n_earlier", "n_earlier_severe"])
 
 

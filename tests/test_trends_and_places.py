@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import pathlib
 import random
 from collections import Counter, defaultdict
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roadprep.operators import drift, linkage, nearby, series, upsert, weights
 from roadprep.plans import fences, jobs
+from roadprep.session import checkpoint_root
 from roadprep.sources.tables import FEED_SCHEMA
 from roadprep.streaming.feed import run_reporting_alarms
 
@@ -131,6 +133,17 @@ def test_earlier_accidents_nearby(spark, places):
     assert any(row[0] == "edge2" and row[4:] == (1, 1) for row in expected)
 
 
+def test_nearby_pairs_are_added_up_before_they_are_shuffled(spark, capsys):
+    """Of 300 accidents at one spot all pairs meet, but only a few numbers for each accident move on."""
+    reports = spark.createDataFrame([(f"k{i}", dt.date(2020, 1, 1) + dt.timedelta(i), 500, 500, True) for i in range(300)],
+                                    "key string, day date, east long, north long, severe boolean")
+    found = nearby.earlier_nearby(reports)
+    assert sorted(r.n_earlier for r in found.collect()) == list(range(300))
+    found.explain()
+    shuffled = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line]
+    assert shuffled and not any("other#" in line for line in shuffled)
+
+
 def test_clusters_equal_a_plain_version(spark, places):
     rows = [(key, x, y, fatal) for key, _, x, y, fatal in places]
     found = nearby.dense_clusters(spark.createDataFrame(rows + rows[:50], "key string, east long, north long, fatal boolean"))
