@@ -258,3 +258,18 @@ def test_records_are_linked_without_their_keys(spark):
     renamed = linked([(f"other {row[0]}", *row[1:]) for row in stored])
     assert {message: f"other {key}" for message, (key, _) in links.items()} == {message: key for message, (key, _) in renamed.items()}
     assert linked([(f"k{i}", 99, *stored[0][2:]) for i in range(3)]) == {}
+
+
+def test_linkage_stores_no_pairs(spark):
+    """All 400 new records of one day and town meet all 400 stored ones, which is 160,000 pairs."""
+    def stored_bytes():
+        root = pathlib.Path(checkpoint_root(spark).removeprefix("file:"))
+        return sum(file.stat().st_size for file in root.rglob("*") if file.is_file())
+
+    rows = spark.range(400).select(F.col("id").alias("message"), F.concat(F.lit("k"), "id").alias("id"), F.lit(1).alias("day"),
+                                   *(F.pmod(F.hash("id", F.lit(i)), F.lit(9)).alias(name) for i, name in enumerate("abcdef")))
+    before = stored_bytes()
+    found = linkage.link_records(rows, rows, "message", "id", {name: F.col(name) for name in ("day", *"abcdef")}, [("day",), ("a", "b")])
+    links = {r.message: r.id for r in found.collect()}
+    assert sum(links.get(i) == f"k{i}" for i in range(400)) > 350
+    assert stored_bytes() - before < 500_000
