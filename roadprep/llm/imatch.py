@@ -41,7 +41,7 @@ def learn_lexicon(documents: DataFrame, min_idf: float = math.log(10), max_idf:
     has a fixed size of 512 KB, and every whole text counts.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << TABLE_BITS, np.int64)
+        counts = np.zeros(1 << TABLE_BITS, np.uint32)
         for batch in batches:
             for block in text_blocks(batch.column(0)):
                 row, terms = distinct_terms(block.data, block.bounds)
@@ -49,7 +49,7 @@ def learn_lexicon(documents: DataFrame, min_idf: float = math.log(10), max_idf:
                 slots = slots[np.append([True], slots[1:] != slots[:-1])[:len(slots)]]
                 slots &= (1 << TABLE_BITS) - 1
                 np.add.at(counts, slots, 1)
-        parts = [pack(part) for part in counts.reshape(-1, 1 << _SEGMENT_BITS)]
+        parts = [pack(part.astype(np.int64)) for part in counts.reshape(-1, 1 << _SEGMENT_BITS)]
         yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())],
                                          ["segment", "counts"])
 
