@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from roadprep.functions import col
 from roadprep.operators.encode import index_encode
@@ -58,7 +59,20 @@ def clean_messages(df: DataFrame, preset: AccidentPreset = ACCIDENTS) -> DataFra
     return out.select(*FEED_KEYS, *[col(n) for n in ACCIDENT_COLUMNS], DATE_STD, TIME_STD)
 
 
-def _run(query) -> None:
+def _run(spark: SparkSession, writer: DataStreamWriter, *sink: str) -> None:
+    """Process what has landed and stop.
+
+    Every partition of a stream costs each batch a task with state and output files of its own,
+    however few rows it has. Spark neither merges partitions of a stream nor changes the number
+    its checkpoint began with. So a stream begins with no more of them than the cluster has cores.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    partitions = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(partitions), spark.sparkContext.defaultParallelism)))
+    try:
+        query = writer.start(*sink)     # with a copy of the session's settings
+    finally:
+        spark.conf.set(setting, partitions)
     query.awaitTermination()
     error = query.exception()
     if error is not None:
@@ -74,10 +88,10 @@ def run_clean_feed(spark: SparkSession, landing: str, sink: str, checkpoint: str
     table.
     """
     cleaned = clean_messages(distinct_messages(read_feed_stream(spark, landing, files_per_batch)), preset)
-    query = (cleaned.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start(sink))
-    _run(query)
+    writer = (cleaned.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint)
+              .trigger(availableNow=True))
+    _run(spark, writer, sink)
     return spark.read.parquet(sink)
 
 
@@ -102,10 +116,10 @@ def run_class_counts(spark: SparkSession, landing: str, sink: str, checkpoint: s
     def publish(batch: DataFrame, batch_id: int) -> None:
         replace_output(batch.write, batch, sink)
 
-    query = (counts.writeStream.outputMode("complete").foreachBatch(publish)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    _run(query)
+    writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
+              .option("checkpointLocation", checkpoint)
+              .trigger(availableNow=True))
+    _run(spark, writer)
     return spark.read.parquet(sink)
 
 
@@ -128,10 +142,10 @@ def run_reporting_alarms(spark: SparkSession, landing: str, sink: str, checkpoin
         replace_output(alarms.write, alarms, sink)
         batch.unpersist()
 
-    query = (counts.writeStream.outputMode("complete").foreachBatch(publish)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    _run(query)
+    writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
+              .option("checkpointLocation", checkpoint)
+              .trigger(availableNow=True))
+    _run(spark, writer)
     return spark.read.parquet(sink)
 
 
@@ -200,10 +214,10 @@ def run_merge_feed(spark: SparkSession, base: DataFrame, landing: str, store: st
         replace_output(latest.write, latest, f"{store}/changes/batch={batch_id}")
 
     stream = read_feed_stream(spark, landing, files_per_batch)
-    query = (stream.writeStream.foreachBatch(commit)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    _run(query)
+    writer = (stream.writeStream.foreachBatch(commit)
+              .option("checkpointLocation", checkpoint)
+              .trigger(availableNow=True))
+    _run(spark, writer)
     return read_store(spark, store, key)
 
 
@@ -236,8 +250,8 @@ def run_apply_state(spark: SparkSession, landing: str, state: str, sink: str, ch
     dictionary = spark.read.parquet(f"{state}/dictionary")
     cleaned = clean_messages(distinct_messages(read_feed_stream(spark, landing, files_per_batch)), preset)
     applied = apply_state(cleaned, fences, dictionary, preset)
-    query = (applied.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start(sink))
-    _run(query)
+    writer = (applied.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint)
+              .trigger(availableNow=True))
+    _run(spark, writer, sink)
     return spark.read.parquet(sink)

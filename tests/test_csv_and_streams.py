@@ -3,6 +3,7 @@
 import csv
 import datetime as dt
 import io
+import json
 import os
 import random
 import tempfile
@@ -221,6 +222,27 @@ def test_streams_resume_without_loss_or_repeats(spark):
     assert sorted(map(str, compacted.collect())) == sorted(map(str, merged.collect()))
 
 
+BEGINNINGS = {
+    "alarms": lambda spark, base, root: streams.run_reporting_alarms(spark, f"{root}/landing", f"{root}/sink", f"{root}/ck"),
+}
+
+
+@pytest.mark.parametrize("stream", BEGINNINGS)
+def test_a_stream_has_no_more_partitions_than_cores(spark, stream):
+    root, cores = fresh("partitions"), spark.sparkContext.defaultParallelism
+    _land(spark, f"{root}/landing", [_message(1, dt.datetime(2020, 1, 1), "K1")])      # made up for the test
+    base = spark.createDataFrame([_message(0, dt.datetime(2020, 1, 1), "K1")[2:]], ACCIDENT_SCHEMA)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(cores + 3))
+    try:
+        BEGINNINGS[stream](spark, base, root)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(cores + 3)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    with open(f"{root}/ck/offsets/0") as log:
+        assert json.loads(log.readlines()[1])["conf"]["spark.sql.shuffle.partitions"] == str(cores)
+
+
 def test_apply_stored_state_to_messages(spark):
     fences = {"speed_limit": (0.0, 80.0), "number_of_vehicles": (-0.5, 3.5), "number_of_casualties": (-0.5, 3.5)}
     dictionary = spark.createDataFrame([("road_type", "roundabout", 0)], "column_name string, value string, index int")
