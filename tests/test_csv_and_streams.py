@@ -223,6 +223,7 @@ def test_streams_resume_without_loss_or_repeats(spark):
 
 
 BEGINNINGS = {
+    "counts": lambda spark, base, root: streams.run_class_counts(spark, f"{root}/landing", f"{root}/sink", f"{root}/ck"),
     "alarms": lambda spark, base, root: streams.run_reporting_alarms(spark, f"{root}/landing", f"{root}/sink", f"{root}/ck"),
 }
 
