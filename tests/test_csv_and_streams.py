@@ -223,6 +223,7 @@ def test_streams_resume_without_loss_or_repeats(spark):
 
 
 BEGINNINGS = {
+    "merging": lambda spark, base, root: streams.run_merge_feed(spark, base, f"{root}/landing", f"{root}/store", f"{root}/ck"),
     "cleaning": lambda spark, base, root: streams.run_clean_feed(spark, f"{root}/landing", f"{root}/sink", f"{root}/ck"),
     "counts": lambda spark, base, root: streams.run_class_counts(spark, f"{root}/landing", f"{root}/sink", f"{root}/ck"),
     "alarms": lambda spark, base, root: streams.run_reporting_alarms(spark, f"{root}/landing", f"{root}/sink", f"{root}/ck"),
