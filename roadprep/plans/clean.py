@@ -229,12 +229,14 @@ def fit_fences(deduplicated: DataFrame, preset: AccidentPreset = ACCIDENTS,
 
 def clean_accidents(raw: DataFrame, preset: AccidentPreset = ACCIDENTS,
                     exact_quartiles: bool = False, fences: DataFrame | None = None,
-                    clean_path: str | None = None, workspace: Workspace | None = None) -> CleanResult:
+                    clean_path: str | None = None, workspace: Workspace | None = None,
+                    store_clean: bool = True) -> CleanResult:
     """Raw accident rows to the clean table, with fences and reports.
 
     ``fences`` may be given to apply stored fences instead of learning them.
     The clean table is written to ``clean_path`` when given, else staged in
-    ``workspace``, as the deduplicated rows are.
+    ``workspace``, as the deduplicated rows are. Without ``store_clean`` it is worked out
+    where it is read, which is cheaper for a single read of few columns.
     """
     workspace = workspace or Workspace(raw.sparkSession)
     strings = string_columns(raw)
@@ -254,7 +256,7 @@ def clean_accidents(raw: DataFrame, preset: AccidentPreset = ACCIDENTS,
     capped = cap_outliers(deduplicated, fences_as_dict(fence_table))
     standardized = standardize(capped, strings, preset)
     if clean_path is None:
-        clean = workspace.stage(standardized, "clean")
+        clean = workspace.stage(standardized, "clean") if store_clean else standardized
     else:
         replace_output(standardized.write, standardized, clean_path)
         clean = raw.sparkSession.read.parquet(clean_path)

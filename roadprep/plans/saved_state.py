@@ -19,5 +19,5 @@ from roadprep.streaming.feed import save_state
 def learn_state(records: DataFrame, folder: str, preset: AccidentPreset = ACCIDENTS) -> None:
     """Fit fences and dictionary on the accident table and store them in ``folder``."""
     with Workspace(records.sparkSession) as workspace:
-        cleaned = clean_accidents(records, preset, workspace=workspace)
+        cleaned = clean_accidents(records, preset, workspace=workspace, store_clean=False)
         save_state(cleaned.fences, category_dictionary(cleaned.clean, preset.category_columns), folder)

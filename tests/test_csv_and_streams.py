@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 
 from roadprep.plans import jobs
 from roadprep.plans.ingest import ingest_accident_files
-from roadprep.session import checkpoint_root
+from roadprep.plans.saved_state import learn_state
+from roadprep.session import Workspace, checkpoint_root
 from roadprep.sources import csv as csv_io
 from roadprep.sources.tables import ACCIDENT_COLUMNS, ACCIDENT_SCHEMA, FEED_SCHEMA
 from roadprep.streaming import feed as streams
@@ -222,7 +223,13 @@ def test_streams_resume_without_loss_or_repeats(spark):
     assert sorted(map(str, compacted.collect())) == sorted(map(str, merged.collect()))
 
 
+def _apply(spark, base, root):
+    learn_state(base, f"{root}/state")
+    streams.run_apply_state(spark, f"{root}/landing", f"{root}/state", f"{root}/sink", f"{root}/ck")
+
+
 BEGINNINGS = {
+    "applying": _apply,
     "merging": lambda spark, base, root: streams.run_merge_feed(spark, base, f"{root}/landing", f"{root}/store", f"{root}/ck"),
     "cleaning": lambda spark, base, root: streams.run_clean_feed(spark, f"{root}/landing", f"{root}/sink", f"{root}/ck"),
     "counts": lambda spark, base, root: streams.run_class_counts(spark, f"{root}/landing", f"{root}/sink", f"{root}/ck"),
@@ -255,6 +262,17 @@ def test_apply_stored_state_to_messages(spark):
     assert (out.speed_limit, out.number_of_vehicles, out.road_type_idx, out.weather_conditions_idx) == (30, 3, 0, None)
 
 
+def test_learning_state_does_not_store_the_clean_table(spark, monkeypatch):
+    stored, stage = [], Workspace.stage
+    monkeypatch.setattr(Workspace, "stage", lambda self, df, name: stored.append(name) or stage(self, df, name))
+    rows = [_message(0, None, key)[2:] for key in ("K1", "K2", "K2")]
+    state = fresh("state")
+    learn_state(spark.createDataFrame(rows, ACCIDENT_SCHEMA), f"{state}/learned")
+    assert stored == ["deduplicated"]
+    words = spark.read.parquet(f"{state}/learned/dictionary").where("column_name = 'road_type'").collect()
+    assert [tuple(r) for r in words] == [("road_type", "roundabout", 0)]
+
+
 def test_outputs_replace_only_earlier_outputs(spark):
     folder = fresh("foreign")
     _write(os.path.join(folder, "keep.txt"), "not written by Spark")
